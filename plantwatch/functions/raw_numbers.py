@@ -7,12 +7,18 @@ UDF. It is only fed the payloads that need it; every other row passes null.
 """
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F, types as T
 
 from plantwatch.schemas import READING_FIELDS
 
+# Ship this module's code with the UDF, so executors need not have the package
+# installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RAW_LEAVES_TYPE = T.StructType([T.StructField(f, T.StringType()) for f in READING_FIELDS])
 
 # Key path of each reading leaf inside the JSON document.

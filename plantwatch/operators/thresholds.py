@@ -72,20 +72,23 @@ def emergency_limit_flags(metrics=METRICS) -> dict[str, Column]:
     return out
 
 
-def match_rules(metrics: DataFrame, rules: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def match_rules(metrics: DataFrame, rules: DataFrame, max_broadcast_rows: int | None = None,
+                keys=None) -> DataFrame:
     """Inner one-to-many join of readings to the normalized rules of their point.
 
-    ``metrics`` holds extract_metrics rows without a reason (a ``timestamp`` or
-    ``batch_id`` column is carried along); ``rules`` normalized rules. Point ids must be equal exactly; a null id matches nothing. The rule
-    side is broadcast when its row count is under the bound, so the readings are
-    never shuffled; a larger table falls back to a shuffle join whose hot points
-    adaptive execution splits.
+    ``metrics`` holds extract_metrics rows without a reason, identified by
+    ``keys`` (the message identity by default); a ``timestamp`` or ``batch_id``
+    column is carried along. ``rules`` holds normalized rules. Point ids must be
+    equal exactly; a null id matches nothing. The rule side is broadcast when its
+    row count is under the bound, so the readings are never shuffled; a larger
+    table falls back to a shuffle join whose hot points adaptive execution splits.
     """
+    keys = keys or IDENTITY
     carried = [c for c in ("timestamp", "batch_id") if c in metrics.columns]
     rule_side = rules.select("point_id", "rule_id", *THRESHOLD_COLUMNS).where(F.col("point_id").isNotNull())
-    joined = join_small(metrics.select(*IDENTITY, *carried, "point_id", "end_date", *METRICS),
+    joined = join_small(metrics.select(*keys, *carried, "point_id", "end_date", *METRICS),
                         rule_side, "point_id", max_broadcast_rows)
-    return joined.select(*IDENTITY, *carried, "point_id", "end_date", *METRICS, "rule_id", *THRESHOLD_COLUMNS)
+    return joined.select(*keys, *carried, "point_id", "end_date", *METRICS, "rule_id", *THRESHOLD_COLUMNS)
 
 
 def flag_pairs(pairs: DataFrame, emergency: str = "bands") -> DataFrame:

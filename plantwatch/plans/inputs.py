@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from plantwatch.operators import readings as R, rules as RU, thresholds as TH
 from plantwatch.tables import read_table
 
+# Topics the plant gateways publish readings to, as the deployment subscribes them.
+PLANT_TOPICS = ["plant-north.vibration", "plant-south.vibration", "plant-east.vibration"]
+
+# Topic of the flattened event lines.
+EVENTS_TOPIC = "events"
+
 
 def messages(spark: SparkSession, tables_dir: str, name: str = "sensor_messages") -> DataFrame:
     return read_table(spark, tables_dir, name)

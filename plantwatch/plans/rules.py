@@ -65,3 +65,55 @@ def pair_with_history(readings: DataFrame, history: DataFrame, at: str, max_broa
     t = F.col(at)
     in_force = (F.col("_from").isNull() | (F.col("_from") <= t)) & (F.col("_to").isNull() | (F.col("_to") > t))
     return readings.join(side, "point_id", "inner").where(in_force).drop("_from", "_to")
+
+
+def _batch_end(batch: str = "batch_id"):
+    """End of a 30-second batch, the instant its rules are looked up at."""
+    from plantwatch.functions.text import batch_start
+    return batch_start(F.col(batch) + F.lit(1))
+
+
+def current_rule_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings paired with the rule versions in force at the end of their 30-second batch."""
+    good = A.with_batch_id(I.good_metrics(spark, tables_dir)).withColumn("_at", _batch_end())
+    history = RU.rule_history(I.rules(spark, tables_dir), I.edits(spark, tables_dir))
+    return pair_with_history(good, history, "_at")
+
+
+def match_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading paired with the rules of its point as they stand when its batch runs."""
+    return current_rule_pairs(spark, tables_dir).select(
+        *IDENTITY, "batch_id", "point_id", "rule_id", *THRESHOLD_COLUMNS)
+
+
+def alert_job_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert lines of each reading against the rules standing at the end of its batch."""
+    flagged = TH.flag_pairs(current_rule_pairs(spark, tables_dir))
+    return A.format_alert_lines(flagged)
+
+
+def alert_job_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert lines of each reading against the rule versions in force when it was sent."""
+    history = RU.rule_history(I.rules(spark, tables_dir), I.edits(spark, tables_dir))
+    flagged = TH.flag_pairs(pair_with_history(I.good_metrics(spark, tables_dir), history, "timestamp"))
+    return A.format_alert_lines(flagged, IDENTITY + ["timestamp", "rule_id"])
+
+
+def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The threshold table as typed rows, from its file copy.
+
+    ``plantwatch.sources.rules.read_rules`` reads the same rows from the rule
+    database over JDBC.
+    """
+    from plantwatch.sources.rules import conform_rules
+    return conform_rules(I.rules(spark, tables_dir))
+
+
+def merge_rule_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the threshold table into a work folder, merge the week's edits into it in place, read it back."""
+    from plantwatch.session import new_work_dir
+    from plantwatch.sinks.rule_table import merge_edits_in_place
+    table = f"{new_work_dir(spark, 'rules')}/alert_rules"
+    I.rules(spark, tables_dir).write.parquet(table)
+    merge_edits_in_place(spark, table, I.edits(spark, tables_dir))
+    return spark.read.parquet(table)
