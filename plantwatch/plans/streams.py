@@ -19,6 +19,7 @@ from plantwatch.sinks.topics import TopicSink
 from plantwatch.sources.messages import read_messages
 from plantwatch.sources.rules import rule_loader
 from plantwatch.streaming import jobs as J
+from plantwatch.streaming.restart import run_with_restart
 from plantwatch.streaming.runner import run_bounded
 from plantwatch.tables import stream_glob, table_path
 
@@ -196,3 +197,46 @@ def read_messages_replay(spark: SparkSession, tables_dir: str, topics=None) -> D
     df = read_messages(spark, topics or I.PLANT_TOPICS, path=table_path(tables_dir, "sensor_messages"),
                        stream=False)
     return df.dropDuplicates(IDENTITY).select(*MESSAGE_SCHEMA.fieldNames())
+
+
+def replay_folder(spark: SparkSession, path: str, topics=None, files_per_batch: int | None = 1) -> DataFrame:
+    """A folder of captured message files as a stream, ``files_per_batch`` files per micro-batch."""
+    stream = read_messages(spark, topics or I.PLANT_TOPICS, path=path, stream=True,
+                           max_files_per_trigger=files_per_batch)
+    return J.deduplicated(stream)
+
+
+def _line_copies(parts: list[tuple[str, DataFrame]], label: str) -> DataFrame:
+    """Rows ``(label, line, copies)``: how often each line occurs in each labelled output."""
+    lines = None
+    for name, df in parts:
+        part = df.select(F.lit(name).alias(label), F.col("line"))
+        lines = part if lines is None else lines.unionByName(part)
+    return lines.groupBy(label, "line").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def alert_job_restart(spark: SparkSession, messages_path: str, rules_path: str, stop_epoch: int,
+                      after_writes: bool = True, files_per_batch: int = 1) -> DataFrame:
+    """The alert job stopped at batch ``stop_epoch`` and resumed from its checkpoint.
+
+    Returns how often each line occurs in the events and alerts folders once the
+    input is drained; with per-batch replaced output it equals one uninterrupted run.
+    """
+    work = new_work_dir(spark, "alert-restart")
+    sinks = folder_sinks(work)
+    handler = J.alert_handler(rule_loader(spark, path=rules_path), sinks)
+    run_with_restart(lambda: replay_folder(spark, messages_path, files_per_batch=files_per_batch),
+                     handler, f"{work}/checkpoint", stop_epoch, after_writes)
+    return _line_copies([("events", sinks.events.read(spark).select(F.col("value").alias("line"))),
+                         ("alerts", sinks.alerts.read(spark).select(F.col("value").alias("line")))], "sink")
+
+
+def archive_job_restart(spark: SparkSession, messages_path: str, stop_epoch: int, after_writes: bool = True,
+                        files_per_batch: int = 1) -> DataFrame:
+    """The archive job stopped at batch ``stop_epoch`` and resumed; copies of each archived line per layout."""
+    work = new_work_dir(spark, "archive-restart")
+    tuples, key_values = f"{work}/tuples", f"{work}/key_values"
+    run_with_restart(lambda: replay_folder(spark, messages_path, files_per_batch=files_per_batch),
+                     J.archive_handler(tuples, key_values), f"{work}/checkpoint", stop_epoch, after_writes)
+    return _line_copies([("tuple", AR.read_archive(spark, tuples)),
+                         ("key_value", AR.read_archive(spark, key_values))], "layout")
