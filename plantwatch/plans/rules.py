@@ -117,3 +117,34 @@ def merge_rule_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     I.rules(spark, tables_dir).write.parquet(table)
     merge_edits_in_place(spark, table, I.edits(spark, tables_dir))
     return spark.read.parquet(table)
+
+
+def stream_rule_edits(spark: SparkSession, rules: DataFrame, edits_path: str, files_per_batch: int = 1,
+                      restart_at: int | None = None) -> DataFrame:
+    """Apply a change-log folder to a copy of ``rules`` as a stream; return the table once drained.
+
+    With ``restart_at`` the job is stopped at that batch, after its write and
+    before its commit, and resumed from the checkpoint.
+    """
+    from plantwatch.session import new_work_dir
+    from plantwatch.sinks import rule_table as RT
+    from plantwatch.streaming.restart import run_with_restart
+    from plantwatch.streaming.runner import run_bounded
+    work = new_work_dir(spark, "rule-stream")
+    root = f"{work}/alert_rules"
+    RT.start_table(rules, root)
+    schema = spark.read.parquet(edits_path).schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(edits_path)
+    if restart_at is None:
+        run_bounded(stream(), RT.rule_edit_handler(root), f"{work}/checkpoint")
+    else:
+        run_with_restart(stream, RT.rule_edit_handler(root), f"{work}/checkpoint", restart_at)
+    return RT.current_rules(spark, root)
+
+
+def merge_rule_edits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The threshold table after the change log is streamed into it batch by batch."""
+    from plantwatch.tables import stream_glob
+    return stream_rule_edits(spark, I.rules(spark, tables_dir), stream_glob(tables_dir, "rule_edits"))
