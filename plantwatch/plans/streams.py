@@ -240,3 +240,17 @@ def archive_job_restart(spark: SparkSession, messages_path: str, stop_epoch: int
                      J.archive_handler(tuples, key_values), f"{work}/checkpoint", stop_epoch, after_writes)
     return _line_copies([("tuple", AR.read_archive(spark, tuples)),
                          ("key_value", AR.read_archive(spark, key_values))], "layout")
+
+
+def upsert_readings(spark: SparkSession, loads: list[DataFrame]) -> DataFrame:
+    """Merge message loads, in the order given, into keyed readings and rejects tables.
+
+    Returns the readings table after the last load: one row per message
+    identity however the loads overlap or repeat.
+    """
+    from plantwatch.sinks.keyed_table import read_table
+    work = new_work_dir(spark, "upsert-readings")
+    readings, rejects = f"{work}/readings", f"{work}/rejects"
+    for load in loads:
+        J.merge_load(spark, load, readings, rejects)
+    return read_table(spark, readings, J.LANDED_COLUMNS)

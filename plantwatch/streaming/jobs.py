@@ -97,21 +97,42 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
     return skip_empty(handle)
 
 
+def landed_rows(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed readings and rejects of classified messages; each message is in exactly one of them."""
+    readings = classified.where(F.col("reason").isNull()).select(*R.READING_COLUMNS)
+    metrics = R.with_metrics(readings)
+    return (metrics.where(F.col("reason").isNull()).select(*LANDED_COLUMNS),
+            quarantine_rows(classified, metrics))
+
+
 def landing_handler(readings_folder: str, rejects_folder: str, packed: bool = False):
     """Land each batch as typed readings and rejects; every distinct message lands in exactly one."""
     def handle(batch: DataFrame, epoch: int) -> None:
         classified = classify_batch(batch.select(*IDENTITY, "timestamp", "value", "key"), packed)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            readings = classified.where(F.col("reason").isNull()).select(*R.READING_COLUMNS)
-            metrics = R.with_metrics(readings)
-            write_epoch(metrics.where(F.col("reason").isNull()).select(*LANDED_COLUMNS), readings_folder, epoch)
-            write_epoch(quarantine_rows(classified, metrics), rejects_folder, epoch)
+            readings, rejects = landed_rows(classified)
+            write_epoch(readings, readings_folder, epoch)
+            write_epoch(rejects, rejects_folder, epoch)
         finally:
             classified.unpersist()
     return skip_empty(handle)
 
 
+def merge_load(spark: SparkSession, load: DataFrame, readings_root: str, rejects_root: str,
+               packed: bool = False) -> None:
+    """Merge one load of messages into the keyed readings and rejects tables."""
+    from plantwatch.sinks.keyed_table import upsert
+    classified = classify_batch(load.select(*IDENTITY, "timestamp", "value", "key"), packed)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        readings, rejects = landed_rows(classified)
+        upsert(spark, readings_root, readings)
+        upsert(spark, rejects_root, rejects)
+    finally:
+        classified.unpersist()
+
+
 def archive_handler(tuples_root: str, key_values_root: str, codec: str | None = None,
                     key_values_folder=AR.utc_folder):
     """Write each batch in both text layouts from one read of it."""
