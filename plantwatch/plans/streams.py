@@ -254,3 +254,16 @@ def upsert_readings(spark: SparkSession, loads: list[DataFrame]) -> DataFrame:
     for load in loads:
         J.merge_load(spark, load, readings, rejects)
     return read_table(spark, readings, J.LANDED_COLUMNS)
+
+
+def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the capture, rebuild messages from the tuple archive, and run them through the alert job."""
+    tuples, _ = run_archive_job(spark, tables_dir)
+    rebuilt = AR.messages_from_tuples(spark, tuples).persist()
+    try:
+        work = new_work_dir(spark, "archive-replay")
+        sinks = folder_sinks(work)
+        J.alert_handler(file_rules(spark, tables_dir), sinks)(rebuilt, 0)
+    finally:
+        rebuilt.unpersist()
+    return _alert_rows(spark, sinks)
