@@ -88,7 +88,7 @@ def orphan_rule_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
     e = distinct_edits(edits).select("change_seq", "change_ts", "op", "idAlert")
     w = Window.partitionBy("idAlert").orderBy("change_ts", "change_seq")
     e = e.withColumn("prev_op", F.lag("op").over(w))
-    known = rules.select("idAlert", F.lit(True).alias("in_table"))
+    known = rules.select("idAlert", F.lit(True).alias("in_table")).distinct()
     e = e.join(known, "idAlert", "left")
     existed = F.when(F.col("prev_op").isNotNull(), F.col("prev_op") != F.lit("D")) \
         .otherwise(F.coalesce(F.col("in_table"), F.lit(False)))
