@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import languages, packing, quality, token_files
+from plantwatch.llm import archives, contamination, languages, licenses, packing, quality, token_files
 from plantwatch.llm.files import materialize
 from plantwatch.session import new_work_dir
 from plantwatch.tables import read_table
@@ -38,3 +38,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by their likeness to text that reviewers called good, and say which the sample takes."""
     return quality.draw_sample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))[1]
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how much of each document repeats benchmark passages, and name the items it repeats."""
+    found = contamination.find_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives in which equal pages are stored once, and read the archives back."""
+    pages = archives.mark_revisits(read_table(spark, tables_dir, "pages"))
+    files = materialize(archives.write_archives(pages, new_work_dir(spark, "archives")), "archive-list")
+    page_id = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) as long)")
+    return archives.read_archives(files).where("damage is null").select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find license phrases, and passages that hold most of a known license notice, in all documents."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
