@@ -79,3 +79,17 @@ def merged(spans: Column) -> Column:
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     """At least a twentieth of the words lie in benchmark windows."""
     return (n_hit > 0) & (20 * n_hit >= n_words)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Drop the documents that repeat benchmark text, and leave the others as they are."""
+    hit = materialize(find_hits(documents, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), "contaminated")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return documents.join(hit, same, "left_anti")
+
+
+def cut_out(text: Column, spans: Column) -> Column:
+    """The words of a text that lie outside the given spans, joined by spaces."""
+    keep = F.filter(words(text), lambda w, i: ~F.exists(spans, lambda s: (i >= s["first"]) & (i < s["last"])))
+    return F.array_join(keep, " ")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import archives, contamination, languages, licenses, packing, quality, token_files
+from plantwatch.llm import archives, contamination, duplicates, languages, licenses, packing, quality, token_files
 from plantwatch.llm.files import materialize
 from plantwatch.session import new_work_dir
 from plantwatch.tables import read_table
@@ -60,3 +60,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find license phrases, and passages that hold most of a known license notice, in all documents."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the near-duplicate class of every document; a document without words is a class of its own."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id")
+    found = duplicates.classes(read_table(spark, tables_dir, "documents"))
+    return documents.join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
