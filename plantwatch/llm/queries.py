@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import archives, contamination, duplicates, languages, licenses, packing, quality, token_files
+from plantwatch.llm import archives, contamination, duplicates, languages, licenses, packing, quality, token_files, vectors
 from plantwatch.llm.files import materialize
 from plantwatch.session import new_work_dir
 from plantwatch.tables import read_table
@@ -67,3 +67,9 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id")
     found = duplicates.classes(read_table(spark, tables_dir, "documents"))
     return documents.join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all embeddings that point nearly the same way, and mark one to keep of each connected group."""
+    found = vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
