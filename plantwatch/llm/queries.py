@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import archives, contamination, duplicates, languages, licenses, packing, quality, token_files, vectors
+from plantwatch.llm import archives, contamination, duplicates, language_model, languages, licenses, packing, quality, token_files, vectors
 from plantwatch.llm.files import materialize
 from plantwatch.session import new_work_dir
 from plantwatch.tables import read_table
@@ -73,3 +73,9 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings that point nearly the same way, and mark one to keep of each connected group."""
     found = vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every document's log10 probability by word counts and by a self-attention model, learned from six sevenths of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    return language_model.score_texts(documents.withColumn("held_out", id_remainder("doc_id", 7) == 2))
