@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.llm.files import materialize
 from plantwatch.llm.graph import components
-from plantwatch.llm.words import mix, shingle_hashes, word_hashes
+from plantwatch.llm.words import chunks, mix, shingle_hashes, word_hashes
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SAMPLES, TAKEN = 16, 3
@@ -77,13 +77,15 @@ def sketch(documents: DataFrame) -> DataFrame:
     """Fingerprint of the words, number of shingles and samples of each document that has an id and words."""
     def build(batches):
         for batch in batches:
-            words, bounds = word_hashes(batch.text.tolist())
-            rows = []
-            for doc_id, a, b in zip(batch.doc_id.tolist(), bounds.tolist(), bounds[1:].tolist()):
-                if b > a:
-                    own = labelled_shingles(words[a:b])
-                    rows.append((doc_id, blake2b(words[a:b].tobytes(), digest_size=16).digest(), len(own), samples(own).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "fingerprint", "n", "samples"])
+            ids, texts = batch.doc_id.tolist(), batch.text.fillna("").tolist()
+            for first, last in chunks(texts, 4 << 20):
+                words, bounds = word_hashes(texts[first:last])
+                rows = []
+                for doc_id, a, b in zip(ids[first:last], bounds.tolist(), bounds[1:].tolist()):
+                    if b > a:
+                        own = labelled_shingles(words[a:b])
+                        rows.append((doc_id, blake2b(words[a:b].tobytes(), digest_size=16).digest(), len(own), samples(own).view(np.int64)))
+                yield pd.DataFrame(rows, columns=["doc_id", "fingerprint", "n", "samples"])
 
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null").mapInPandas(build, SKETCH_SCHEMA)
 
