@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.words import word_hashes
+from plantwatch.llm.words import chunks, word_hashes
 
 # Phrases that name a license outright.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -92,13 +92,15 @@ class NoticeIndex:
         return found
 
     def labels(self, text: str) -> tuple[set[str], float]:
-        """Labels of all blocks of a text, and the greatest share found. Of several notices in a block the fullest count."""
+        """Labels of all blocks of a text, and the greatest share found. Of several notices in a block
+        only the fullest and then longest count."""
         out, best = set(), 0.0
         for block in blocks(text):
             found = self.match(block)
-            most = max(found.values(), default=0.0)
-            out |= {self.notices[k][0] for k, share in found.items() if share == most}
-            best = max(best, most)
+            if found:
+                most = max((share, len(self.notices[k][1])) for k, share in found.items())
+                out |= {self.notices[k][0] for k, share in found.items() if (share, len(self.notices[k][1])) == most}
+                best = max(best, most[0])
         return out, best
 
 
@@ -148,17 +150,18 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     def find(batches):
         for batch in batches:
-            found, bounds = word_hashes(batch.text.tolist())
-            some = np.concatenate([[0], np.cumsum(np.isin(found, telling))])[bounds]
-            rows = []
-            for doc_id, text, n, told in zip(batch.doc_id, batch.text, np.diff(bounds).tolist(), np.diff(some).tolist()):
-                places, labels, score = [], set(), 0.0
-                if told:
-                    places = phrase_places(words(text), phrases)
-                    labels, score = index.labels(text)
-                starts, base = [p for p, _ in places], {label for _, label in places}
-                rows.append((doc_id, n, len(places), min(starts, default=None), max(starts, default=None),
-                             ",".join(sorted(base)), ",".join(sorted(base | labels)), 1.0 if places else score))
+            ids, texts, rows = batch.doc_id.tolist(), batch.text.fillna("").tolist(), []
+            for first, last in chunks(texts, 4 << 20):
+                found, bounds = word_hashes(texts[first:last])
+                some = np.concatenate([[0], np.cumsum(np.isin(found, telling))])[bounds]
+                for doc_id, text, n, told in zip(ids[first:last], texts[first:last], np.diff(bounds).tolist(), np.diff(some).tolist()):
+                    places, labels, score = [], set(), 0.0
+                    if told:
+                        places = phrase_places(words(text), phrases)
+                        labels, score = index.labels(text)
+                    starts, base = [p for p, _ in places], {label for _, label in places}
+                    rows.append((doc_id, n, len(places), min(starts, default=None), max(starts, default=None),
+                                 ",".join(sorted(base)), ",".join(sorted(base | labels)), 1.0 if places else score))
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
             yield out.astype({c: "Int64" for c in ("doc_id", "first_word", "last_word")})
 

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from plantwatch.llm.files import in_batches
-from plantwatch.llm.tokens import TextEncoder, tokenizer_path
+from plantwatch.llm.tokens import text_encoder, tokenizer_path
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long, offset long"
 
@@ -70,7 +70,7 @@ def pack_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
         encoder = bins = None
         for batch in batches:
             if encoder is None:
-                encoder, bins = TextEncoder(path), BestFitBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
+                encoder, bins = text_encoder(path), BestFitBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
             pieces = [(doc_id, k, start, ids) for doc_id, text in zip(batch.doc_id, encoder.encode(batch.text.tolist()))
                       for k, (start, ids) in enumerate(cut(text + end, capacity))]
             pieces.sort(key=lambda p: -len(p[3]))

@@ -12,12 +12,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from plantwatch.llm.files import materialize
-from plantwatch.llm.words import WORDS_AND_MARKS, mix, word_hashes
+from plantwatch.llm.words import WORDS_AND_MARKS, chunks, mix, word_hashes
 
 BUCKETS = 1 << 14
 PRIOR = 0.02  # weight of the model of all text within that of good text
 TYPICAL_TOKENS = 200
 MAX_REVIEWED = 100_000
+PIECE_BYTES = 2 << 20  # of text held as n-grams at once
 SCORE_SCHEMA = "n_tokens long, own double, other double, whole double"
 
 
@@ -57,9 +58,10 @@ class ImportanceModel:
         def count(batches):
             totals = np.zeros((3, BUCKETS), np.int64)
             for batch in batches:
-                buckets, doc, _ = ngram_counts(batch.text.tolist())
-                half = np.where(batch.good, batch.half.fillna(0), 2).astype(int)
-                totals += np.bincount(half[doc] * BUCKETS + buckets, minlength=3 * BUCKETS).reshape(3, BUCKETS)
+                texts, half = batch.text.fillna("").tolist(), np.where(batch.good, batch.half.fillna(0), 2).astype(int)
+                for first, last in chunks(texts, PIECE_BYTES):
+                    buckets, doc, _ = ngram_counts(texts[first:last])
+                    totals += np.bincount(half[first:last][doc] * BUCKETS + buckets, minlength=3 * BUCKETS).reshape(3, BUCKETS)
             yield pd.DataFrame({"bucket": np.arange(BUCKETS), "first": totals[0], "second": totals[1], "rest": totals[2]})
 
         sums = marked.mapInPandas(count, "bucket int, first long, second long, rest long").groupBy("bucket").agg(
@@ -76,11 +78,14 @@ class ImportanceModel:
         ratios = self.ratios
 
         @F.pandas_udf(SCORE_SCHEMA)
-        def score(texts: pd.Series) -> pd.DataFrame:
-            buckets, doc, n = ngram_counts(texts.tolist())
-            grams = np.maximum(np.bincount(doc, minlength=len(texts)), 1)
-            means = [np.bincount(doc, r[buckets], len(texts)) / grams for r in ratios]
-            return pd.DataFrame({"n_tokens": n, "own": means[0], "other": means[1], "whole": means[2]})
+        def score(column: pd.Series) -> pd.DataFrame:
+            texts, parts = column.fillna("").tolist(), [np.empty((4, 0))]
+            for first, last in chunks(texts, PIECE_BYTES):
+                buckets, doc, n = ngram_counts(texts[first:last])
+                grams = np.maximum(np.bincount(doc, minlength=len(n)), 1)
+                parts.append(np.stack([n, *(np.bincount(doc, r[buckets], len(n)) / grams for r in ratios)]))
+            found = np.concatenate(parts, 1)
+            return pd.DataFrame({"n_tokens": found[0].astype(int), "own": found[1], "other": found[2], "whole": found[3]})
 
         return score(text)
 

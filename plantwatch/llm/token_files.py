@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.llm.files import NewFile, in_batches, open_store
-from plantwatch.llm.tokens import TextEncoder, tokenizer_path
+from plantwatch.llm.tokens import text_encoder, tokenizer_path
 
 SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
@@ -97,7 +97,7 @@ def write_documents(documents: DataFrame, folder: str, end_id: int = 0, tokenize
         for batch in batches:
             if writer is None:
                 part = TaskContext.get().partitionId()
-                encoder, writer = TextEncoder(path), TokenFileWriter(folder, f"tokens-{part:06d}.zst")
+                encoder, writer = text_encoder(path), TokenFileWriter(folder, f"tokens-{part:06d}.zst")
             for doc_id, ids in zip(batch.doc_id, encoder.encode(batch.text.tolist())):
                 writer.add(None if pd.isna(doc_id) else int(doc_id), ids + end)
         if writer:

@@ -3,13 +3,19 @@
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 from plantwatch.llm.words import chunks
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 500_000
+# Byte-level vocabularies write each byte as one character: itself if that is visible, else the next one from 256 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+SPACE = chr(BYTE_LETTERS[0x20])
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -33,15 +39,27 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
-            self.opens_word[i] = token.startswith("\u0120")  # how byte-level vocabularies write a space
+            self.opens_word[i] = token.startswith(SPACE)
+        self.marks = {m: self._ids(m).tobytes() for m in ".,;:!?"}
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 1000):
-            some = words[i:i + 1000]
+        """Encode new words. A run of letters, alone or before one mark, is one or two pieces that the model takes as they are."""
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for w in words:
+            letters, mark = (w, b"") if w.isalpha() else (w[:-1], self.marks.get(w[-1:]))
+            if mark is None or not letters.isalpha():
+                others.append(w)
+                continue
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in tokenize(SPACE + letters)]
+            self.words[w] = pack(f"<{len(ids)}I", *ids) + mark
+        for i in range(0, len(others), 1000):
+            some = others[i:i + 1000]
             ids = self._ids(" " + " ".join(some))
             cuts = np.flatnonzero(self.opens_word[ids]).tolist() + [len(ids)]
             raw = ids.tobytes()
@@ -50,15 +68,21 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers; none for a missing text."""
         for first, last in chunks([t or "" for t in texts]):
-            cut = [None if not t or t[0].isspace() or t[-1].isspace() or _SPACE_RUN.search(t) else t.split(" ")
-                   for t in texts[first:last]]
-            new = set().union(*(c[1:] for c in cut if c)) - self.words.keys()
-            if len(self.words) + len(new) > MAX_CACHED_WORDS:
-                self.words.clear()
-                new = set().union(*(c[1:] for c in cut if c))
-            self._learn(list(new))
+            cut = [None if not t or t[0].isspace() or t[-1].isspace() or _SPACE_RUN.search(t) else t.split(" ") for t in texts[first:last]]
+            new = list(set().union(*(c[1:] for c in cut if c)).difference(self.words))
+            self._learn(new)
+            openings = iter(self.tokenizer.encode_batch_fast([c[0] for c in cut if c], add_special_tokens=False))
             for text, c in zip(texts[first:last], cut):
                 if c:
-                    yield self._ids(c[0]).tobytes() + b"".join(map(self.words.__getitem__, c[1:]))
+                    yield np.array(next(openings).ids, "<u4").tobytes() + b"".join(map(self.words.__getitem__, c[1:]))
                 else:
                     yield self._ids(text).tobytes() if text else b""
+            if len(self.words) > MAX_CACHED_WORDS:  # common words came early, so the latest ones go
+                for w in new:
+                    del self.words[w]
+
+
+@lru_cache(1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this process: later tasks find the words that earlier ones learned."""
+    return TextEncoder(path)
