@@ -78,7 +78,7 @@ def sketch(documents: DataFrame) -> DataFrame:
     def build(batches):
         for batch in batches:
             ids, texts = batch.doc_id.tolist(), batch.text.fillna("").tolist()
-            for first, last in chunks(texts, 4 << 20):
+            for first, last in chunks(texts, 2 << 20):
                 words, bounds = word_hashes(texts[first:last])
                 rows = []
                 for doc_id, a, b in zip(ids[first:last], bounds.tolist(), bounds[1:].tolist()):

@@ -151,7 +151,7 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     def find(batches):
         for batch in batches:
             ids, texts, rows = batch.doc_id.tolist(), batch.text.fillna("").tolist(), []
-            for first, last in chunks(texts, 4 << 20):
+            for first, last in chunks(texts, 2 << 20):
                 found, bounds = word_hashes(texts[first:last])
                 some = np.concatenate([[0], np.cumsum(np.isin(found, telling))])[bounds]
                 for doc_id, text, n, told in zip(ids[first:last], texts[first:last], np.diff(bounds).tolist(), np.diff(some).tolist()):

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from plantwatch.llm.files import in_batches
 from plantwatch.llm.tokens import text_encoder, tokenizer_path
+from plantwatch.llm.words import chunks
 
+GATHERED_BYTES = 16 << 20  # of text whose pieces are sorted together
 PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long, offset long"
 
 
@@ -62,7 +64,7 @@ def pack_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
     Returns a row per piece: its place in the document (``piece``, ``start``), its ids, and its place in a sequence
     (``sequence_id``, ``offset``). Only documents longer than a sequence are cut. A missing or empty text is the end id
     alone, and repeated documents are packed as often as they occur. Every partition packs its own sequences in one pass
-    and never holds more than a batch of documents; within a batch the longest pieces go first, which wastes least.
+    and never holds more than 16 MB of text; of these the longest pieces go first, which wastes least.
     """
     path, end = tokenizer or tokenizer_path(), np.array([end_id], "<u4").tobytes()
 
@@ -71,11 +73,13 @@ def pack_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
         for batch in batches:
             if encoder is None:
                 encoder, bins = text_encoder(path), BestFitBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
-            pieces = [(doc_id, k, start, ids) for doc_id, text in zip(batch.doc_id, encoder.encode(batch.text.tolist()))
-                      for k, (start, ids) in enumerate(cut(text + end, capacity))]
-            pieces.sort(key=lambda p: -len(p[3]))
-            for some in in_batches((p + bins.place(len(p[3]) // 4) for p in pieces), lambda p: len(p[3])):
-                out = pd.DataFrame(some, columns=["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
-                yield out.astype({"doc_id": "Int64"})
+            doc_ids, texts = batch.doc_id.tolist(), batch.text.fillna("").tolist()
+            for first, last in chunks(texts, GATHERED_BYTES):
+                pieces = [(doc_id, k, start, ids) for doc_id, text in zip(doc_ids[first:last], encoder.encode(texts[first:last]))
+                          for k, (start, ids) in enumerate(cut(text + end, capacity))]
+                pieces.sort(key=lambda p: -len(p[3]))
+                for some in in_batches((p + bins.place(len(p[3]) // 4) for p in pieces), lambda p: len(p[3])):
+                    out = pd.DataFrame(some, columns=["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
+                    yield out.astype({"doc_id": "Int64"})
 
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(pack, PIECE_SCHEMA)

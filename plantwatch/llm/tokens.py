@@ -11,7 +11,8 @@ import numpy as np
 from plantwatch.llm.words import chunks
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Byte-level vocabularies write each byte as one character: itself if that is visible, else the next one from 256 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
@@ -26,9 +27,8 @@ def tokenizer_path(name: str = TOKENIZER, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids of whole texts, encoding each different word only once.
 
-    For byte-level BPE, which cuts a text before every single space: the ids of a text are those of its words, one
-    after the other, and a token that begins with a space begins a word. Texts with runs of white space go to the
-    tokenizer whole. The strings of special tokens count as ordinary text.
+    For byte-level BPE, which cuts a text before every single space and around every single line end: the ids of a text are
+    those of its words, one after the other. Texts with runs of white space go to the tokenizer whole. The strings of special tokens count as ordinary text.
     """
 
     def __init__(self, path: str):
@@ -37,38 +37,39 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.opens_word[i] = token.startswith(SPACE)
-        self.marks = {m: self._ids(m).tobytes() for m in ".,;:!?"}
+        self.endings: dict[str, bytes] = {}  # ids of the marks that words end in
+        self.line_end = self._ids("\n").tobytes()
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words. A run of letters, alone or before one mark, is one or two pieces that the model takes as they are."""
+        """Encode new words. Letters, and marks after them, are pieces that the model takes as they are."""
         others, tokenize = [], self.tokenizer.model.tokenize
         for w in words:
-            letters, mark = (w, b"") if w.isalpha() else (w[:-1], self.marks.get(w[-1:]))
-            if mark is None or not letters.isalpha():
-                others.append(w)
-                continue
+            before, space, letters = (self.line_end, "", w[1:]) if w[0] == "\n" else (b"", SPACE, w)
+            ending = b""
+            if not letters.isalpha():
+                word, letters = letters, letters.rstrip(MARKS)
+                if not letters.isalpha():
+                    others.append(w)
+                    continue
+                marks = word[len(letters):]
+                ending = self.endings.get(marks) or self.endings.setdefault(marks, self._ids(marks).tobytes())
             if not letters.isascii():
                 letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = [t.id for t in tokenize(SPACE + letters)]
-            self.words[w] = pack(f"<{len(ids)}I", *ids) + mark
-        for i in range(0, len(others), 1000):
-            some = others[i:i + 1000]
-            ids = self._ids(" " + " ".join(some))
-            cuts = np.flatnonzero(self.opens_word[ids]).tolist() + [len(ids)]
-            raw = ids.tobytes()
-            self.words.update(zip(some, (raw[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])), strict=True))
+            ids = [t.id for t in tokenize(space + letters)]
+            self.words[w] = before + pack(f"<{len(ids)}I", *ids) + ending
+        whole = [w if w[0] == "\n" else " " + w for w in others]
+        for w, e in zip(others, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self.words[w] = pack(f"<{len(e.ids)}I", *e.ids)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers; none for a missing text."""
         for first, last in chunks([t or "" for t in texts]):
-            cut = [None if not t or t[0].isspace() or t[-1].isspace() or _SPACE_RUN.search(t) else t.split(" ") for t in texts[first:last]]
+            cut = [None if not t or t[0].isspace() or t[-1].isspace() or _SPACE_RUN.search(t) else t.replace("\n", " \n").split(" ")
+                   for t in texts[first:last]]
             new = list(set().union(*(c[1:] for c in cut if c)).difference(self.words))
             self._learn(new)
             openings = iter(self.tokenizer.encode_batch_fast([c[0] for c in cut if c], add_special_tokens=False))

@@ -11,7 +11,7 @@ NON_SPACE = np.ones(256, np.uint8)
 NON_SPACE[[0x20, *range(0x09, 0x0E)]] = 0
 WORDS_AND_MARKS = np.where(ALPHANUMERIC == 1, 1, 2 * NON_SPACE).astype(np.uint8)
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _ROOT = 0x9E3779B97F4A7C15 | 1
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
