@@ -3,8 +3,8 @@
 Parsing goes through Spark's variant type: ``try_parse_json`` refuses single
 quotes, trailing commas, duplicate keys in one object, bare NaN and raw control
 characters, and gives null instead of failing the task. It tolerates text after
-the first complete value, so the payload must also end with the object's closing
-brace.
+the first complete value, so the payload is parsed as the first element of an
+array that a known last element closes: anything after the object breaks it.
 """
 
 from pyspark.sql import Column, functions as F
@@ -28,14 +28,18 @@ assert list(LEAF_PATHS) == READING_FIELDS
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def looks_like_object(text: Column) -> Column:
-    """True when the text starts with ``{`` and ends with ``}`` around JSON whitespace."""
-    return text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
+_LAST = "end of payload"
 
 
-def parse_object(text: Column) -> Column:
-    """Variant of a strict JSON object, or null when the text is not one."""
-    return F.when(looks_like_object(text), F.try_parse_json(text))
+def parse_closed(text: Column) -> Column:
+    """Variant of the payload and a closing element in one array, or null when that is not strict JSON."""
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]'))))
+
+
+def single_object(closed: Column) -> Column:
+    """The payload's object, or null when the payload held anything else beside it."""
+    alone = (F.try_variant_get(closed, "$[1]", "string") == F.lit(_LAST)) & F.variant_get(closed, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(closed, "$[0]", "variant"))
 
 
 def leaf(doc: Column, field: str) -> Column:

@@ -47,11 +47,11 @@ def _walk(doc, path):
         elif not isinstance(node, dict) or step not in node:
             return None
         node = node[step]
-    return node if isinstance(node, str) else None
+    return node if isinstance(node, _Number) else None
 
 
 def raw_leaves_of(text):
-    """The eight leaves of one payload, numbers kept as written; None if it does not parse."""
+    """The numeric leaves of one payload as written, None for the others; None if it does not parse."""
     if text is None:
         return None
     try:

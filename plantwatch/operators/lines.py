@@ -21,7 +21,7 @@ def tokenize_lines(messages: DataFrame) -> DataFrame:
 
 def split_fields(tokens: DataFrame) -> DataFrame:
     """Split tokens on commas after removing trailing commas; keep those with five or more fields."""
-    fields = F.split(F.regexp_replace(F.col("token"), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col("token"), r",+\z", ""), ",", -1)
     return (tokens.select(*TOKEN_KEYS, "token", fields.alias("fields"))
             .where(F.size("fields") > 4))
 

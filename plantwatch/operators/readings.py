@@ -26,6 +26,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return distinct_messages(decoded)
 
 
+def _once(value: Column) -> Column:
+    """Compute a value in a generator, which the optimizer does not copy into later expressions."""
+    return F.explode(F.array(value))
+
+
 def _reason(kinds: list[Column], accepted: tuple[str, ...]) -> Column:
     """First failing leaf decides: absent gives missing_field, any other kind wrong_type."""
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
@@ -39,19 +44,18 @@ def _reason(kinds: list[Column], accepted: tuple[str, ...]) -> Column:
 def classify_payloads(df: DataFrame, payload: Column, lenient: bool = False) -> DataFrame:
     """Add ``reason`` (null when the payload flattens) and the eight reading leaves.
 
-    ``payload`` is the decoded text. The JSON is parsed once per row: the variant is
-    produced by a generator, so later filters on ``reason`` cannot copy the parse
+    ``payload`` is the decoded text. The JSON is parsed and each leaf read once per
+    row: generators produce them, so later filters on ``reason`` cannot copy the work
     into each of their branches. With ``lenient`` a leaf may also be a JSON number,
     kept as spelled in the payload.
     """
-    parsed = df.withColumn("payload", payload).select(
-        "*", F.explode(F.array(J.parse_object(F.col("payload")))).alias("doc"))
-    nodes = parsed.select("*", *[J.leaf(F.col("doc"), f).alias(f"_node_{f}") for f in READING_FIELDS])
+    closed = df.withColumn("payload", payload).select("*", _once(J.parse_closed(F.col("payload"))).alias("_closed"))
+    parsed = closed.select("*", _once(J.single_object(F.col("_closed"))).alias("doc"))
+    nodes = parsed.select("*", _once(F.struct(*[J.leaf(F.col("doc"), f).alias(f) for f in READING_FIELDS])).alias("_node"))
     kinds = [F.col(f"_kind_{f}") for f in READING_FIELDS]
-    typed = nodes.select(
-        "*",
-        *[J.leaf_kind(F.col(f"_node_{f}")).alias(f"_kind_{f}") for f in READING_FIELDS],
-        *[J.leaf_text(F.col(f"_node_{f}")).alias(f"_text_{f}") for f in READING_FIELDS])
+    typed = nodes.select("*", _once(F.struct(
+        *[J.leaf_kind(F.col(f"_node.{f}")).alias(f"_kind_{f}") for f in READING_FIELDS],
+        *[J.leaf_text(F.col(f"_node.{f}")).alias(f"_text_{f}") for f in READING_FIELDS])).alias("_typed")).select("*", "_typed.*")
     accepted = ("string", "number") if lenient else ("string",)
     typed = typed.withColumn("reason", _reason(kinds, accepted))
     if lenient:
@@ -107,7 +111,8 @@ def format_event_lines(readings: DataFrame) -> DataFrame:
 
 def with_metrics(readings: DataFrame) -> DataFrame:
     """Add float32 ``temperature``, ``gpk`` and ``rms`` (null when not a number) and ``reason``."""
-    df = readings.withColumns({m: to_float32(F.col(m)) for m in METRICS})
+    floats = _once(F.struct(*[to_float32(F.col(m)).alias(m) for m in METRICS]))
+    df = readings.withColumn("_floats", floats).withColumns({m: F.col(f"_floats.{m}") for m in METRICS}).drop("_floats")
     bad = F.lit(False)
     for m in METRICS:
         bad = bad | F.col(m).isNull()

@@ -79,27 +79,25 @@ def batch_of_millis_folder(folder: Column) -> Column:
     return (millis / F.lit(MICROS_PER_BATCH // 1000)).cast("bigint")
 
 
-# A tuple-layout line: the key runs to the first comma, the value to the closing parenthesis.
-TUPLE_LINE = r"^\((.*?),(.*)\)$"
-
-
 def messages_from_tuples(spark: SparkSession, root: str, topic: str = "archive") -> DataFrame:
     """Messages rebuilt from a tuple-layout archive, in the message layout.
 
-    Each line becomes one message; ``null`` stands for a missing key or value.
-    The sending time is the start of the batch whose folder holds the line, and
-    the identity is the archive ``topic`` with a unique offset per line. A value
-    that held line breaks was split into several lines and comes back as several
-    messages, which the alert job then rejects.
+    Records are parted where one tuple closes and the next opens, so line breaks
+    inside a value stay in it. ``null`` stands for a missing key or value; the key
+    runs to the first comma. The sending time is the start of the batch whose
+    folder holds the record, and the identity is the archive ``topic`` with a
+    unique offset per record.
     """
-    lines = read_archive(spark, root).where(F.col("line").rlike(TUPLE_LINE))
+    records = spark.read.option("lineSep", ")\n(").text(root)
+    inner = F.regexp_replace(F.regexp_replace("value", r"\A\(", ""), r"\)\n?\z", "")
+    parts = records.select(FOLDER, F.split(inner, ",", 2).alias("part")).where(F.size("part") == 2)
 
     def part(i):
-        text = F.regexp_extract(F.col("line"), TUPLE_LINE, i)
+        text = F.col("part")[i]
         return F.when(text != F.lit("null"), F.encode(text, "UTF-8"))
-    batch = batch_of_utc_folder(F.col(FOLDER))
-    return lines.select(
-        part(1).alias("key"), part(2).alias("value"), F.lit(topic).alias("topic"),
+    batch = batch_of_utc_folder(F.col(FOLDER).cast("string"))
+    return parts.select(
+        part(0).alias("key"), part(1).alias("value"), F.lit(topic).alias("topic"),
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.timestamp_micros(batch * F.lit(MICROS_PER_BATCH)).alias("timestamp"),
         F.lit(0).alias("timestampType"))

@@ -77,6 +77,7 @@ def previous_version(spark: SparkSession, root: str, epoch: int) -> DataFrame:
     """The newest version written before batch ``epoch``."""
     versions = spark.read.parquet(root).where(F.col("epoch") < F.lit(int(epoch)))
     last = versions.agg(F.max("epoch")).first()[0]
+    last = -1 if last is None else last  # no version has rows yet, and the starting one is as good as any
     return spark.read.parquet(version_path(root, last))
 
 

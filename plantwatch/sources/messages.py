@@ -64,15 +64,11 @@ def read_messages(spark: SparkSession, topics, *, brokers: str | None = None, pa
     return df.where(F.col("topic").isin(*names)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
-def distinct_in_stream(stream: DataFrame, memory: str = "2 hours") -> DataFrame:
-    """Drop repeated deliveries of one message identity in a stream.
+def distinct_in_stream(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of one message identity in a stream, however late they come.
 
-    The de-duplication state is kept for ``memory`` of processing time, measured by
-    a watermark on the arrival time of each micro-batch. Arrival time never runs
-    late, so no message is dropped as late data, and the state stays bounded by
-    the arrival rate instead of growing with the whole log.
+    Every identity ever seen stays in the query's state, spread over all tasks, so a
+    copy is dropped after days and after restarts too. Long-running streams should
+    keep that state on disk: ``session.RECOMMENDED_CONF`` names the RocksDB store.
     """
-    return (stream.withColumn("_arrival", F.current_timestamp())
-            .withWatermark("_arrival", memory)
-            .dropDuplicatesWithinWatermark(IDENTITY)
-            .drop("_arrival"))
+    return stream.dropDuplicates(IDENTITY)
