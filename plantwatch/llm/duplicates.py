@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.files import materialize
+from plantwatch.llm.files import materialize, returning_memory
 from plantwatch.llm.graph import components
 from plantwatch.llm.words import chunks, mix, shingle_hashes, word_hashes
 
@@ -75,6 +75,7 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
 
 def sketch(documents: DataFrame) -> DataFrame:
     """Fingerprint of the words, number of shingles and samples of each document that has an id and words."""
+    @returning_memory
     def build(batches):
         for batch in batches:
             ids, texts = batch.doc_id.tolist(), batch.text.fillna("").tolist()
@@ -121,8 +122,9 @@ def aligned(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
     texts = materialize(documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi"), "paired-texts")
 
+    @returning_memory
     def align(batches):
-        shingles = lru_cache(256)(lambda text: labelled_shingles(word_hashes([text])[0]))
+        shingles = lru_cache(64)(lambda text: labelled_shingles(word_hashes([text])[0]))
         for batch in batches:
             found = [alignment(shingles(x), shingles(y)) for x, y in zip(batch.text_a, batch.text_b)]
             yield batch[["a", "b"]].assign(similarity=found)[np.array(found, float) > 0]

@@ -1,8 +1,12 @@
 """Reading and writing of binary files from Spark tasks, in any store that pyarrow can open."""
 
+import ctypes
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
+from functools import wraps
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
@@ -55,3 +59,18 @@ def in_batches(rows: Iterable[tuple], size_of, max_bytes: int = 8 << 20):
             batch, size = [], 0
     if batch:
         yield batch
+
+
+def returning_memory(work: Callable) -> Callable:
+    """Make a ``mapInPandas`` function give freed memory back to the system when a task ends.
+
+    Spark keeps Python processes for later tasks, and what they hold on to is missing in the executor's next stage.
+    """
+    @wraps(work)
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        with suppress(AttributeError, OSError):  # only the GNU C library has this call
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from plantwatch.llm.files import returning_memory
 from plantwatch.llm.words import chunks
 
 UNKNOWN = "und"
@@ -40,6 +41,7 @@ def ngram_buckets(texts: list[str]):
 
 def count_ngrams(labelled: DataFrame) -> DataFrame:
     """How often each n-gram bucket occurs in all texts of each language, from ``text, lang``."""
+    @returning_memory
     def count(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:

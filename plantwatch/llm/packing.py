@@ -5,11 +5,11 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from plantwatch.llm.files import in_batches
+from plantwatch.llm.files import in_batches, returning_memory
 from plantwatch.llm.tokens import text_encoder, tokenizer_path
 from plantwatch.llm.words import chunks
 
-GATHERED_BYTES = 16 << 20  # of text whose pieces are sorted together
+GATHERED_BYTES = 4 << 20  # of text whose pieces are sorted together
 PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long, offset long"
 
 
@@ -64,10 +64,11 @@ def pack_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
     Returns a row per piece: its place in the document (``piece``, ``start``), its ids, and its place in a sequence
     (``sequence_id``, ``offset``). Only documents longer than a sequence are cut. A missing or empty text is the end id
     alone, and repeated documents are packed as often as they occur. Every partition packs its own sequences in one pass
-    and never holds more than 16 MB of text; of these the longest pieces go first, which wastes least.
+    and sorts no more than 4 MB of text at once; of these the longest pieces go first, which wastes least.
     """
     path, end = tokenizer or tokenizer_path(), np.array([end_id], "<u4").tobytes()
 
+    @returning_memory
     def pack(batches):
         encoder = bins = None
         for batch in batches:

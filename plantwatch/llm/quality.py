@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from plantwatch.llm.files import materialize
+from plantwatch.llm.files import materialize, returning_memory
 from plantwatch.llm.words import WORDS_AND_MARKS, chunks, mix, word_hashes
 
 BUCKETS = 1 << 14
@@ -55,6 +55,7 @@ class ImportanceModel:
     @staticmethod
     def fit(marked: DataFrame) -> "ImportanceModel":
         """Count the n-grams of all documents and of the good ones, from the columns that ``reviewed`` gives."""
+        @returning_memory
         def count(batches):
             totals = np.zeros((3, BUCKETS), np.int64)
             for batch in batches:

@@ -11,7 +11,7 @@ import numpy as np
 from plantwatch.llm.words import chunks
 
 TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 250_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Byte-level vocabularies write each byte as one character: itself if that is visible, else the next one from 256 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
