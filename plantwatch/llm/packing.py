@@ -1,16 +1,17 @@
 """Packing of tokenized documents into training sequences of a fixed length."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from plantwatch.llm.files import in_batches, returning_memory
 from plantwatch.llm.tokens import text_encoder, tokenizer_path
-from plantwatch.llm.words import chunks
 
-GATHERED_BYTES = 4 << 20  # of text whose pieces are sorted together
+GATHERED_ROWS = 1000  # documents whose pieces are sorted together
 PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long, offset long"
+PIECE_TYPES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("ids", pa.binary()),
+                         ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
 class BestFitBins:
@@ -64,7 +65,7 @@ def pack_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
     Returns a row per piece: its place in the document (``piece``, ``start``), its ids, and its place in a sequence
     (``sequence_id``, ``offset``). Only documents longer than a sequence are cut. A missing or empty text is the end id
     alone, and repeated documents are packed as often as they occur. Every partition packs its own sequences in one pass
-    and sorts no more than 4 MB of text at once; of these the longest pieces go first, which wastes least.
+    and sorts the pieces of 1000 documents at once; of these the longest pieces go first, which wastes least.
     """
     path, end = tokenizer or tokenizer_path(), np.array([end_id], "<u4").tobytes()
 
@@ -74,13 +75,12 @@ def pack_documents(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
         for batch in batches:
             if encoder is None:
                 encoder, bins = text_encoder(path), BestFitBins(capacity, open_bins, TaskContext.get().partitionId() << 40)
-            doc_ids, texts = batch.doc_id.tolist(), batch.text.fillna("").tolist()
-            for first, last in chunks(texts, GATHERED_BYTES):
-                pieces = [(doc_id, k, start, ids) for doc_id, text in zip(doc_ids[first:last], encoder.encode(texts[first:last]))
+            for first in range(0, batch.num_rows, GATHERED_ROWS):
+                some = batch.slice(first, GATHERED_ROWS)
+                pieces = [(doc_id, k, start, ids) for doc_id, text in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist()))
                           for k, (start, ids) in enumerate(cut(text + end, capacity))]
                 pieces.sort(key=lambda p: -len(p[3]))
-                for some in in_batches((p + bins.place(len(p[3]) // 4) for p in pieces), lambda p: len(p[3])):
-                    out = pd.DataFrame(some, columns=["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
-                    yield out.astype({"doc_id": "Int64"})
+                for rows in in_batches((p + bins.place(len(p[3]) // 4) for p in pieces), lambda p: len(p[3])):
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES.types)], schema=PIECE_TYPES)
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(pack, PIECE_SCHEMA)
+    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
