@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantwatch.llm import contamination, duplicates, languages, packing, quality
-from plantwatch.llm.files import materialize
+from plantwatch.llm.files import hand_over_in_small_batches, materialize
 from plantwatch.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without letters, and those that fit two languages alike."""
+    hand_over_in_small_batches(spark)
     model = languages.fit_languages(docs)
     told = docs.withColumn("_language", languages.predict_language(model, F.col("text")))
     return told.where((F.col("_language.lang_pred") != languages.UNKNOWN) & ~F.col("_language.ambiguous")).select(docs.columns)
@@ -32,6 +33,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
+    hand_over_in_small_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -8,7 +8,7 @@ from functools import wraps
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.session import new_work_dir
 
@@ -48,6 +48,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hand_over_in_small_batches(spark: SparkSession, max_bytes: str = "8m") -> None:
+    """Let the session pass at most about ``max_bytes`` of rows to Python at once; by default it passes 10,000 texts of any length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+
+
 def in_batches(rows: Iterable[tuple], size_of, max_bytes: int = 8 << 20):
     """Gather rows into lists of about ``max_bytes``."""
     batch, size = [], 0
