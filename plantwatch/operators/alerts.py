@@ -45,12 +45,17 @@ def last_alert_per_batch(messages: DataFrame, alerts_for, max_broadcast_rows: in
     ``messages`` holds every message with a ``batch_id``, rejects included.
     ``alerts_for(records)`` returns concat_rule_alerts rows for the given record
     identities; only the last records are flagged, so the pairing work is one
-    record per batch rather than the whole input.
+    record per batch rather than the whole input. Each row names its last record.
     """
     last = last_records(messages)
     alerts = alerts_for(last.select(*IDENTITY))
     out = join_small(alerts, last, IDENTITY, max_broadcast_rows, how="right")
-    return out.select("batch_id", F.coalesce(F.col("alerts"), F.lit("")).alias("alert_message"))
+    return out.select("batch_id", *IDENTITY, F.coalesce(F.col("alerts"), F.lit("")).alias("alert_message"))
+
+
+def newest_per_batch(records: DataFrame) -> DataFrame:
+    """One message per batch when parts of it came in several deliveries: that of the greatest record identity."""
+    return records.groupBy("batch_id").agg(F.max_by("value", F.struct(*IDENTITY)).alias("alert_message"))
 
 
 def with_batch_id(df: DataFrame, ts: str = "timestamp") -> DataFrame:

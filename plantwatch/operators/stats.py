@@ -4,6 +4,8 @@ All are grouped aggregations that Spark combines map-side before the shuffle, so
 a point that sends a large share of the readings costs no more than its bytes.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from plantwatch.functions.text import truncate_hour
@@ -68,12 +70,9 @@ def approx_points_per_hour(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
 def message_outcomes(classified: DataFrame) -> DataFrame:
     """Each distinct message with its reject reason, or bad_number, or null when usable."""
     from plantwatch.operators.readings import distinct_messages, with_metrics
-    d = distinct_messages(classified.select(*IDENTITY, "timestamp", "reason",
-                                            "gpk", "rms", "temperature"))
-    metric_reason = with_metrics(d.where(F.col("reason").isNull()).drop("reason")) \
-        .select(*IDENTITY, F.col("reason").alias("metric_reason"))
-    out = d.join(metric_reason, IDENTITY, "left")
-    return out.select(*IDENTITY, "timestamp", "reason", F.col("metric_reason"))
+    d = distinct_messages(classified.select(*IDENTITY, "timestamp", F.col("reason").alias("rejected"), *METRICS))
+    return with_metrics(d).select(*IDENTITY, "timestamp", F.col("rejected").alias("reason"),
+                                  F.when(F.col("rejected").isNull(), F.col("reason")).alias("metric_reason"))
 
 
 def reject_counts(outcomes: DataFrame) -> DataFrame:
@@ -128,6 +127,17 @@ def latest_reading_per_point(metrics: DataFrame) -> DataFrame:
                          "r.end_date", *[F.col(f"r.{m}") for m in METRICS])
 
 
+def stale_points(messages: DataFrame, latest: DataFrame, window: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Points silent for longer than ``window`` before the newest message of any kind.
+
+    ``latest`` holds latest_reading_per_point rows: only a valid reading ends a silence.
+    """
+    newest = messages.agg(F.unix_micros(F.max("timestamp"))).scalar()
+    silence = latest.select("point_id", F.col("timestamp").alias("last_sent"),
+                            (newest - F.unix_micros("timestamp")).alias("silence_us"))
+    return silence.where(F.col("silence_us") > window // timedelta(microseconds=1))
+
+
 def point_activity(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per point seen in readings or rules: reading count, first and last sending time, rule count."""
     r = readings.groupBy("point_id").agg(F.count(F.lit(1)).alias("readings"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.operators import alerts as A, batches as B, stats as S, thresholds as TH
+from plantwatch.operators import alerts as A, batches as B, episodes as E, stats as S, thresholds as TH
 from plantwatch.operators import readings as R, rules as RU
 from plantwatch.plans import inputs as I
 from plantwatch.schemas import IDENTITY, METRICS, THRESHOLD_COLUMNS
@@ -78,7 +78,12 @@ def last_alert_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = A.format_alert_lines(TH.flag_pairs(TH.match_rules(good, rules)))
         return A.concat_rule_alerts(lines)
 
-    return A.last_alert_per_batch(msgs, alerts_for)
+    return A.last_alert_per_batch(msgs, alerts_for).select("batch_id", "alert_message")
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of flagged readings of one point and limit, merged into episodes."""
+    return E.alert_episodes(I.flagged(spark, tables_dir))
 
 
 def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

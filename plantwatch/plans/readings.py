@@ -82,6 +82,11 @@ def point_metric_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.point_metric_percentiles(I.good_metrics(spark, tables_dir))
 
 
+def stale_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points without a valid reading in the last 24 hours of the data."""
+    return S.stale_points(I.messages(spark, tables_dir), latest_reading_per_point(spark, tables_dir))
+
+
 def latest_reading_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest valid reading of each point."""
     return S.latest_reading_per_point(I.good_metrics(spark, tables_dir))

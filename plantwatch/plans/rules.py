@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.operators import alerts as A, rules as RU, thresholds as TH
+from plantwatch.operators import alerts as A, coverage as C, rules as RU, thresholds as TH
 from plantwatch.operators.joins import is_small, DEFAULT_MAX_BROADCAST_ROWS
 from plantwatch.plans import inputs as I
 from plantwatch.schemas import IDENTITY, RULE_COLUMNS, THRESHOLD_COLUMNS
@@ -99,6 +99,12 @@ def alert_job_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.format_alert_lines(flagged, IDENTITY + ["timestamp", "rule_id"])
 
 
+def rule_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time spans in which a point sent readings but had no rule in force."""
+    history = RU.rule_history(I.rules(spark, tables_dir), I.edits(spark, tables_dir))
+    return C.rule_coverage_gaps(I.good_metrics(spark, tables_dir), history)
+
+
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The threshold table as typed rows, from its file copy.
 

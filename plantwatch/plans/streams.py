@@ -27,11 +27,15 @@ from plantwatch.tables import stream_glob, table_path
 ARCHIVE_PREFIX = "sensor-archive"
 ARCHIVE_SUFFIX = "txt"
 
+# Files of a capture that one micro-batch of a replay takes, so that a batch does not grow with the capture.
+REPLAY_FILES = 256
+
 
 def replay(spark: SparkSession, tables_dir: str, name: str = "sensor_messages", topics=None) -> DataFrame:
     """A captured topic table as a message stream, each identity handed over once."""
     topics = topics or (I.PLANT_TOPICS if name != "event_lines" else [I.EVENTS_TOPIC])
-    stream = read_messages(spark, topics, path=stream_glob(tables_dir, name), stream=True)
+    stream = read_messages(spark, topics, path=stream_glob(tables_dir, name), stream=True,
+                           max_files_per_trigger=REPLAY_FILES)
     return J.deduplicated(stream)
 
 
@@ -46,14 +50,15 @@ def folder_sinks(work: str) -> J.AlertSinks:
 
 
 def run_alert_job(spark: SparkSession, tables_dir: str, *, packed: bool = False, emergency: str = "bands",
-                  last_per_batch: bool = False, batch_by: str = "sent") -> J.AlertSinks:
+                  last_per_batch: bool = False, batch_by: str = "sent", files_per_batch: int = REPLAY_FILES) -> J.AlertSinks:
     """Run the alert job over a captured topic until it is drained; returns its sinks."""
     work = new_work_dir(spark, "alert-job")
     sinks = folder_sinks(work)
-    handler = J.alert_handler(file_rules(spark, tables_dir), sinks, emergency=emergency, packed=packed,
-                              last_per_batch=last_per_batch, batch_by=batch_by)
     source = "packed_messages" if packed else "sensor_messages"
-    run_bounded(replay(spark, tables_dir, source), handler, f"{work}/checkpoint")
+    query = J.start_alert_job(spark, I.PLANT_TOPICS, file_rules(spark, tables_dir), sinks, f"{work}/checkpoint",
+                              path=stream_glob(tables_dir, source), files_per_batch=files_per_batch, bounded=True,
+                              emergency=emergency, packed=packed, last_per_batch=last_per_batch, batch_by=batch_by)
+    query.awaitTermination()
     return sinks
 
 
@@ -74,13 +79,13 @@ def packed_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_job_last_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert message per 30-second batch, that of the batch's last record."""
     sinks = run_alert_job(spark, tables_dir, last_per_batch=True)
-    return sinks.alerts.read(spark).select("batch_id", F.col("value").alias("alert_message"))
+    return A.newest_per_batch(sinks.alerts.read(spark))
 
 
 def alert_job_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert message per arrival batch (micro-batch), that of the batch's last record."""
     sinks = run_alert_job(spark, tables_dir, last_per_batch=True, batch_by="arrival")
-    return sinks.alerts.read(spark).select("batch_id", F.col("value").alias("alert_message"))
+    return A.newest_per_batch(sinks.alerts.read(spark))
 
 
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +189,8 @@ def run_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 30-second batch from the first to the last: distinct messages and whether the alert sink wrote."""
     counts = B.count_batch_records(I.messages(spark, tables_dir))
-    span = counts.agg(F.explode(F.sequence(F.min("batch_id"), F.max("batch_id"))).alias("batch_id"))
+    first, last = counts.agg(F.min("batch_id"), F.max("batch_id")).first()
+    span = (spark.range(0) if first is None else spark.range(first, last + 1)).toDF("batch_id")
     written = (run_alert_job(spark, tables_dir, last_per_batch=True).alerts.read(spark)
                .select("batch_id").distinct().withColumn("wrote", F.lit(1)))
     out = span.join(counts, "batch_id", "left").join(written, "batch_id", "left")

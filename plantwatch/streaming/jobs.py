@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plantwatch.operators import alerts as A, lines as L, packed as P, readings as R
 from plantwatch.operators import rules as RU, thresholds as TH
@@ -20,8 +21,8 @@ from plantwatch.schemas import IDENTITY, METRICS, READING_FIELDS
 from plantwatch.sinks import archives as AR
 from plantwatch.sinks.folders import write_epoch
 from plantwatch.sinks.topics import TopicSink
-from plantwatch.sources.messages import distinct_in_stream
-from plantwatch.streaming.runner import skip_empty
+from plantwatch.sources.messages import distinct_in_stream, read_messages
+from plantwatch.streaming.runner import ALERT_INTERVAL, skip_empty, start_batches
 
 # Columns of the landed readings table.
 LANDED_COLUMNS = IDENTITY + ["timestamp", "status", "end_date", "point_id", "task_id", "factor", *METRICS]
@@ -72,13 +73,15 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
     def handle(batch: DataFrame, epoch: int) -> None:
         messages = batch.select(*IDENTITY, "timestamp", "value", "key")
         classified = classify_batch(messages, packed).persist(StorageLevel.MEMORY_AND_DISK)
+        held = [classified]
         try:
             readings = classified.where(F.col("reason").isNull()).select(*R.READING_COLUMNS)
             metrics = R.with_metrics(readings)
             write_epoch(quarantine_rows(classified, metrics), sinks.quarantine, epoch)
             events = R.format_event_lines(readings).select(*IDENTITY, F.col("event_line").alias("value"))
             sinks.events.write(events, epoch)
-            rules = RU.normalize_rules(load_rules())
+            rules = RU.normalize_rules(load_rules()).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(rules)
             good = metrics.where(F.col("reason").isNull())
             if batch_by == "arrival":
                 good = good.withColumn("batch_id", F.lit(int(epoch)).cast("bigint"))
@@ -91,12 +94,28 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
                    else A.with_batch_id(ids))
             per_record = A.concat_rule_alerts(A.format_alert_lines(flagged))
             message = A.last_alert_per_batch(ids, lambda records: per_record.join(records, IDENTITY, "left_semi"))
-            sinks.alerts.write(message.select("batch_id", F.col("alert_message").alias("value")), epoch)
+            sinks.alerts.write(message.select("batch_id", *IDENTITY, F.col("alert_message").alias("value")), epoch)
         finally:
-            classified.unpersist()
+            for df in held:
+                df.unpersist()
     return skip_empty(handle)
 
 
+def start_alert_job(spark: SparkSession, topics, load_rules: RuleLoader, sinks: AlertSinks, checkpoint: str, *,
+                    brokers: str | None = None, path: str | None = None, files_per_batch: int | None = None,
+                    starting_offsets: str = "latest", interval: str = ALERT_INTERVAL, bounded: bool = False,
+                    **mode) -> StreamingQuery:
+    """Start the alert job on live topics (``brokers``) or on a capture of them (``path``).
+
+    It runs until stopped, one batch per ``interval``, or with ``bounded`` until the input is drained. ``load_rules`` is
+    called once per batch, so rule edits apply from the next batch on. ``mode`` is passed to alert_handler.
+    """
+    stream = read_messages(spark, topics, brokers=brokers, path=path, starting_offsets=starting_offsets,
+                           max_files_per_trigger=files_per_batch)
+    return start_batches(deduplicated(stream), alert_handler(load_rules, sinks, **mode), checkpoint,
+                         interval=interval, bounded=bounded)
+
+
 def landed_rows(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed readings and rejects of classified messages; each message is in exactly one of them."""
     readings = classified.where(F.col("reason").isNull()).select(*R.READING_COLUMNS)

@@ -9,6 +9,7 @@ therefore idempotent.
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,9 +27,12 @@ def skip_empty(handler: Handler) -> Handler:
     batch leaves no file, folder or message behind.
     """
     def run(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        handler(batch, epoch)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # the check and the handler share one read of the source
+        try:
+            if not batch.isEmpty():
+                handler(batch, epoch)
+        finally:
+            batch.unpersist()
     return run
 
 
