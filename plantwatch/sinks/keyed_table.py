@@ -3,9 +3,9 @@
 Rows are stored under ``topic=/partition=/offset_block=`` folders, a block being
 a fixed range of offsets. A load touches only the blocks its keys fall in:
 those blocks are read, the load's rows replace the rows with the same key, and
-only those folders are overwritten. Merging therefore costs what the load
-touches, not the size of the table, and the same load merged again, or loads
-in another split or order, leave the same table.
+only those folders are overwritten. Finding the rows of those blocks may scan the
+whole table. The same load merged again, or loads in another split or order,
+leave the same table.
 """
 
 from pyspark.errors import AnalysisException
