@@ -4,6 +4,9 @@ A document is its shingles, runs of five words, each labelled with how often it
 shingles with the least hash values and keeps them in text order. Documents that agree in samples are candidates, and an
 alignment of their shingles decides. Two texts are near duplicates if the shingles that they share in the same order are at
 least 0.8 of all their different shingles.
+
+Very many texts may agree in a sample because they hold one long passage. Such a group is first compared with its most typical
+text; texts that this leaves apart are grouped anew by their rarest shingles, of which near duplicates must share one.
 """
 
 from bisect import bisect_left
@@ -13,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from plantwatch.llm.files import materialize, returning_memory
 from plantwatch.llm.graph import components
@@ -22,6 +25,8 @@ from plantwatch.llm.words import chunks, mix, shingle_hashes, word_hashes
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SAMPLES, TAKEN = 16, 3
 SMALL_GROUP = 64
+OVERLAP = SIMILARITY / (1 + SIMILARITY)  # least shared part of the shingles of two near duplicates, counted in both
+COUNTER_BITS = 18
 MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH_SCHEMA = "doc_id long, fingerprint binary, n int, samples array<long>"
 
@@ -91,30 +96,129 @@ def sketch(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null").mapInPandas(build, SKETCH_SCHEMA)
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different texts that agree in two samples or more and are of similar length.
+def alike(a: str, b: str) -> Column:
+    """Whether two structs of ``n, samples`` are of similar length and agree in two samples or more."""
+    return F.expr(f"least({a}.n, {b}.n) >= {SIMILARITY} * greatest({a}.n, {b}.n) and "
+                  f"size(array_intersect({a}.samples, {b}.samples)) >= least(2, size(array_distinct({a}.samples)))")
+
+
+def in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(a.doc_id, b.doc_id) a", "greatest(a.doc_id, b.doc_id) b").distinct()
+
 
-    Texts with a sample in common form a group. In a group of up to 64, all pairs are looked at. In a larger one, which holds
-    edited copies of one text or texts around one passage, each text is paired with the group's most typical one: that whose
-    samples are shared most. A text is in up to 16 groups, with typical texts of their own.
+def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of different texts that agree in two samples or more and are of similar length, and the crowded groups.
+
+    Texts with a sample in common form a group. In a group of up to 64, all pairs are looked at. In a larger, crowded one, each
+    text is paired with the group's most typical one: that whose samples are shared most. The rows of crowded groups are
+    ``sample`` and the struct ``a`` of doc_id, n, samples and shared.
     """
     grouped = texts.select("doc_id", F.explode("samples").alias("sample"))
     sizes = materialize(grouped.groupBy("sample").agg(F.count("*").alias("size")).where("size > 1"), "sample-sizes")
     members = materialize(grouped.join(sizes, "sample"), "sample-members")
     known = materialize(members.groupBy("doc_id").agg(F.sum("size").alias("shared")).join(
         texts.select("doc_id", "n", "samples"), "doc_id"), "sample-texts")
-    rows = materialize(members.join(known, "doc_id"), "sample-rows")
-    typical = rows.where(F.col("size") > SMALL_GROUP).groupBy("sample").agg(
-        F.max_by(F.struct("doc_id", "n", "samples"), F.struct("shared", -F.col("doc_id"))).alias("b"))
-    small = rows.where(F.col("size") <= SMALL_GROUP)
-    other = small.select("sample", F.struct("doc_id", "n", "samples").alias("b"))
-    alike = ((F.least("n", "b.n") >= SIMILARITY * F.greatest("n", "b.n"))
-             & (F.size(F.array_intersect("samples", "b.samples")) >= F.least(F.lit(2), F.size(F.array_distinct("samples")))))
-    pairs = [small.join(other, "sample").where((F.col("doc_id") < F.col("b.doc_id")) & alike),
-             rows.where(F.col("size") > SMALL_GROUP).join(materialize(typical, "typical-texts"), "sample").where(
-                 (F.col("doc_id") != F.col("b.doc_id")) & alike)]
-    return pairs[0].union(pairs[1].select(pairs[0].columns)).select(
-        F.least("doc_id", "b.doc_id").alias("a"), F.greatest("doc_id", "b.doc_id").alias("b")).distinct()
+    rows = materialize(members.join(known, "doc_id").select("sample", "size", F.struct("doc_id", "n", "samples", "shared").alias("a")), "sample-rows")
+    small, crowded = rows.where(F.col("size") <= SMALL_GROUP), rows.where(F.col("size") > SMALL_GROUP).select("sample", "a")
+    pairs = [small.join(small.select("sample", F.col("a").alias("b")), "sample").where((F.col("a.doc_id") < F.col("b.doc_id")) & alike("a", "b")),
+             crowded.join(typical(crowded, "sample"), "sample").where((F.col("a.doc_id") != F.col("b.doc_id")) & alike("a", "b"))]
+    return in_order(pairs[0].select("a", "b").union(pairs[1].select("a", "b"))), crowded
+
+
+def typical(groups: DataFrame, key: str) -> DataFrame:
+    """The most typical text ``b`` of each group of texts ``a``."""
+    return materialize(groups.groupBy(key).agg(F.max_by("a", F.struct("a.shared", -F.col("a.doc_id"))).alias("b")), "typical-texts")
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text: a row of ``doc_id, n, shingle, place`` for each, the rarest at place 0.
+
+    All texts put shingles in one order, by counts that some shingles may share. Two near duplicates then have one in common
+    among as many of their first as may be missing, plus one.
+    """
+    shift = np.uint64(64 - COUNTER_BITS)
+
+    def shingles(batches):
+        for batch in batches:
+            ids, all_texts = batch.doc_id.tolist(), batch.text.fillna("").tolist()
+            for first, last in chunks(all_texts, 2 << 20):
+                words, bounds = word_hashes(all_texts[first:last])
+                yield [(i, labelled_shingles(words[a:b])) for i, a, b in zip(ids[first:last], bounds.tolist(), bounds[1:].tolist()) if b > a]
+
+    @returning_memory
+    def count(batches):
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for some in shingles(batches):
+            for _, own in some:
+                different, n = np.unique(own >> shift, return_counts=True)
+                total[different.astype(np.int64)] += n
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    found = texts.mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+
+    @returning_memory
+    def choose(batches):
+        for some in shingles(batches):
+            rarest = [own[np.lexsort((own, counts[(own >> shift).astype(np.int64)]))[:len(own) - ceil(SIMILARITY * len(own) - 1e-9) + 1]]
+                      for _, own in some]
+            sizes = [len(r) for r in rarest]
+            if some:
+                yield pd.DataFrame({"doc_id": np.repeat([i for i, _ in some], sizes), "n": np.repeat([len(own) for _, own in some], sizes),
+                                    "shingle": np.concatenate(rarest).view(np.int64), "place": np.concatenate([np.arange(k) for k in sizes])})
+
+    return texts.mapInPandas(choose, "doc_id long, n int, shingle long, place int")
+
+
+def with_classes(rows: DataFrame, links: DataFrame, doc_id: str) -> DataFrame:
+    """Add the class that the links so far give each text."""
+    found = components(links).select(F.col("node").alias("_node"), "component")
+    return rows.join(found, F.col(doc_id) == F.col("_node"), "left").withColumn(
+        "class_id", F.coalesce("component", doc_id)).drop("_node", "component")
+
+
+def split_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The groups whose texts are in several classes, with their ``size`` and the class ``main`` of most of their texts."""
+    return materialize(rows.groupBy(key, "class_id").agg(F.count("*").alias("k")).groupBy(key).agg(
+        F.sum("k").alias("size"), F.max_by("class_id", "k").alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes"), "split-groups")
+
+
+def link_crowded(links: DataFrame, crowded: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add links between texts of crowded groups that the links so far leave in different classes.
+
+    The passage that crowds a group is frequent, so the rarest shingles of its texts lie outside of it. Where these are shared by
+    many too, texts are first compared with a typical one again; then all pairs still apart are looked at.
+    """
+    placed = materialize(with_classes(crowded, links, "a.doc_id"), "crowded-classes")
+    apart = materialize(placed.join(split_groups(placed, "sample"), "sample", "left_semi").groupBy("a.doc_id").agg(F.first("a").alias("a")), "texts-apart")
+    if apart.isEmpty():
+        return links
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(apart, "doc_id", "left_semi")
+    rarest = materialize(rarest_shingles(materialize(texts, "crowded-texts")), "rarest-shingles")
+
+    def grouped():
+        rows = materialize(with_classes(rarest, links, "doc_id"), "shingle-classes")
+        return materialize(rows.join(split_groups(rows, "shingle"), "shingle"), "shingle-groups")
+
+    def linked(pairs):
+        return materialize(links.union(aligned(materialize(pairs, "candidates"), documents)), "links")
+
+    large = grouped().where(F.col("size") > SMALL_GROUP).join(apart, "doc_id").select("shingle", "a")
+    if not large.isEmpty():
+        links = linked(in_order(large.join(typical(large, "shingle"), "shingle").where((F.col("a.doc_id") != F.col("b.doc_id")) & alike("a", "b"))))
+    rows = grouped()
+    # Of two texts, the shorter one can miss fewer shingles. One of them is outside the group's main class.
+    short = rows.where(F.col("place") <= F.col("n") * (1 - 2 * OVERLAP) + 1e-6)
+    outside = F.col("class_id") != F.col("main")
+    near = F.expr(f"""x.class_id <> y.class_id and x.n <= y.n and x.n >= {SIMILARITY} * y.n
+                      and least(x.n - x.place, y.n - y.place) >= {OVERLAP} * (x.n + y.n) - 1e-6""")
+    pairs = [x.alias("x").join(y.alias("y"), "shingle").where(near).selectExpr("x.doc_id x", "y.doc_id y")
+             for x, y in ((short.where(outside), rows), (short.where(~outside), rows.where(outside)))]
+    side = lambda name, to: apart.select(F.col("doc_id").alias(name), F.col("a").alias(to))
+    found = materialize(pairs[0].union(pairs[1]).distinct(), "pairs-apart")
+    return linked(in_order(found.join(side("x", "a"), "x").join(side("y", "b"), "y").where(alike("a", "b"))))
 
 
 def aligned(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -144,8 +248,9 @@ def classes(documents: DataFrame) -> DataFrame:
     sketches = materialize(sketch(documents), "sketches")
     texts = materialize(sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("samples").alias("samples")), "texts")
-    links = materialize(aligned(materialize(candidates(texts), "candidates"), documents), "links")
-    found = components(links)
+    pairs, crowded = candidates(texts)
+    links = materialize(aligned(materialize(pairs, "candidates"), documents), "links")
+    found = components(link_crowded(links.select("a", "b", "similarity"), crowded, documents))
     named = materialize(texts.select("fingerprint", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("class_id")), "text-classes")
     return sketches.select("fingerprint", "doc_id").join(named, "fingerprint").select("doc_id", "class_id")
