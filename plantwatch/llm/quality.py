@@ -3,6 +3,9 @@
 Two generative models of hashed n-grams, one of text that reviewers called good and one of all text, give each document
 an importance: how much likelier the first model makes it. A weighted sample without replacement then takes the
 documents with the greatest sum of log importance and Gumbel noise.
+
+A few insults hardly change a document's mean, so toxic text is told by each document's most telling word instead, and
+never drawn.
 """
 
 from dataclasses import dataclass
@@ -15,6 +18,7 @@ from plantwatch.llm.files import materialize, returning_memory
 from plantwatch.llm.words import WORDS_AND_MARKS, chunks, mix, word_hashes
 
 BUCKETS = 1 << 14
+WORD_BUCKETS = 1 << 18
 PRIOR = 0.02  # weight of the model of all text within that of good text
 TYPICAL_TOKENS = 200
 MAX_REVIEWED = 100_000
@@ -32,18 +36,20 @@ def ngram_counts(texts: list[str | None]):
 
 
 def reviewed(documents: DataFrame, labels: DataFrame, max_reviewed: int = MAX_REVIEWED) -> DataFrame:
-    """Add ``half`` (0 or 1) and ``good`` and ``poor`` to documents from ``doc_id, quality, toxic`` labels.
+    """Add ``half`` (0 or 1), ``good``, ``poor``, ``toxic`` and ``clean`` to documents from ``doc_id, quality, toxic`` labels.
 
-    Good means quality 1 and not toxic, poor means quality 0. At most ``max_reviewed`` labels are used, chosen by a hash of
+    Good means quality 1 and not toxic, poor means quality 0, clean means reviewed and not toxic. At most ``max_reviewed`` labels are used, chosen by a hash of
     the id, so their table is small enough to broadcast. Repeated labels of a document count as its worst.
     """
     known = (labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.min("quality").alias("_quality"), F.max("toxic").alias("_toxic"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_reviewed))
-    is_good = (F.col("_quality") == 1) & (F.coalesce("_toxic", F.lit(0)) == 0)
+    is_toxic = F.coalesce("_toxic", F.lit(0)) != 0
+    is_good = (F.col("_quality") == 1) & ~is_toxic
     return documents.join(F.broadcast(known), F.col("doc_id") == F.col("_id"), "left").select(
         "doc_id", "text", F.pmod(F.xxhash64("_id"), F.lit(2)).cast("int").alias("half"),
-        F.coalesce(is_good, F.lit(False)).alias("good"), F.coalesce(F.col("_quality") == 0, F.lit(False)).alias("poor"))
+        F.coalesce(is_good, F.lit(False)).alias("good"), F.coalesce(F.col("_quality") == 0, F.lit(False)).alias("poor"),
+        is_toxic.alias("toxic"), (F.col("_id").isNotNull() & ~is_toxic).alias("clean"))
 
 
 @dataclass
@@ -91,6 +97,59 @@ class ImportanceModel:
         return score(text)
 
 
+@dataclass
+class ToxicityModel:
+    """Log ratios per word: how much more of the toxic than of the clean documents of either half hold it."""
+
+    ratios: np.ndarray  # 2 x buckets
+    most: float = float("inf")  # documents with a word beyond it in both halves are toxic
+
+    @staticmethod
+    def fit(marked: DataFrame) -> "ToxicityModel":
+        """Count the reviewed documents that hold each word, and fit the limit on documents judged by the half without them."""
+        known = marked.where("toxic or clean")
+
+        @returning_memory
+        def count(batches):
+            totals = np.zeros(4 * (WORD_BUCKETS + 1), np.int64)  # the last bucket counts documents
+            for batch in batches:
+                texts, kind = batch.text.fillna("").tolist(), (batch.half * 2 + batch.toxic).to_numpy(np.int64)
+                for first, last in chunks(texts, PIECE_BYTES):
+                    words, bounds = word_hashes(texts[first:last])
+                    for k, a, b in zip(kind[first:last], bounds, bounds[1:]):
+                        totals[k * (WORD_BUCKETS + 1) + np.unique(words[a:b] >> np.uint64(46)).astype(np.int64)] += 1
+                        totals[k * (WORD_BUCKETS + 1) + WORD_BUCKETS] += 1
+            used = np.flatnonzero(totals)
+            yield pd.DataFrame({"place": used, "n": totals[used]})
+
+        sums = known.select("text", "half", "toxic").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(4 * (WORD_BUCKETS + 1))
+        counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+        counts = counts.reshape(2, 2, -1)
+        shares = np.log((counts[..., :-1] + 0.5) / (counts[..., -1:] + 1))
+        model = ToxicityModel((shares[:, 1] - shares[:, 0]).astype(np.float32))
+        judged = materialize(known.select("half", F.col("clean").alias("good"), F.col("toxic").alias("poor"), model.score(F.col("text")).alias("s")), "toxicity")
+        model.most = -fit_cut(judged.selectExpr("half", "good", "poor", "1 n_tokens", "-s.own own", "-s.other other"))
+        return model
+
+    def score(self, text: Column) -> Column:
+        """Per document its greatest log ratio of a word by half 0, by half 1, and by the lower of both."""
+        ratios = np.stack([*self.ratios, self.ratios.min(0)])
+
+        @F.pandas_udf("own double, other double, both double")
+        def score(column: pd.Series) -> pd.DataFrame:
+            texts, parts = column.fillna("").tolist(), [np.empty((3, 0))]
+            for first, last in chunks(texts, PIECE_BYTES):
+                words, bounds = word_hashes(texts[first:last])
+                found, some = np.full((3, last - first), -100.0), np.diff(bounds) > 0
+                if some.any():
+                    found[:, some] = np.maximum.reduceat(ratios[:, (words >> np.uint64(46)).astype(np.int64)], bounds[:-1][some], axis=1)
+                parts.append(found)
+            return pd.DataFrame(np.concatenate(parts, 1).T, columns=["own", "other", "both"])
+
+        return score(text)
+
+
 def fit_cut(scored: DataFrame) -> float:
     """The mean log ratio that best parts good from poor reviewed documents, each judged by the half without it.
 
@@ -143,19 +202,21 @@ def sample_key(doc_id: Column, mean: Column, seed: int = 1) -> Column:
 
 @dataclass
 class DocumentSampler:
-    """A drawn sample: the documents whose key reaches ``least_key`` belong to it."""
+    """A drawn sample: the documents that are not toxic and whose key reaches ``least_key`` belong to it."""
 
     model: ImportanceModel
+    toxicity: ToxicityModel
     least_key: float
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add to each document the struct ``drawn``: n_tokens, log_importance, sample_key and selected."""
-        return documents.withColumn("drawn", self.model.score(F.col("text"))).withColumn("drawn", self.decide(F.col("drawn")))
+        scores = F.struct(self.model.score(F.col("text")).alias("s"), self.toxicity.score(F.col("text")).both.alias("worst"))
+        return documents.withColumn("drawn", scores).withColumn("drawn", self.decide(F.col("drawn.s"), F.col("drawn.worst")))
 
-    def decide(self, score: Column) -> Column:
+    def decide(self, score: Column, worst: Column) -> Column:
         key = F.when(score.n_tokens > 0, sample_key(F.col("doc_id"), score.whole))
         return F.struct(score.n_tokens.alias("n_tokens"), (score.whole * TYPICAL_TOKENS).alias("log_importance"),
-                        key.alias("sample_key"), F.coalesce(key >= F.lit(self.least_key), F.lit(False)).alias("selected"))
+                        key.alias("sample_key"), F.coalesce((key >= F.lit(self.least_key)) & (worst <= self.toxicity.most), F.lit(False)).alias("selected"))
 
 
 def draw_sample(documents: DataFrame, labels: DataFrame, share: float | None = None,
@@ -163,14 +224,16 @@ def draw_sample(documents: DataFrame, labels: DataFrame, share: float | None = N
     """Score every document of ``doc_id, text`` and draw the weighted sample; returns it and a row per document.
 
     The sample takes ``share`` of the documents or, without it, as many as lie above the cut that best parts the reviewed
-    good and poor ones. Documents without any token are never drawn. Repeated rows are drawn together. Without good or
+    good and poor ones. Toxic documents and those without any token are never drawn. Repeated rows are drawn together. Without good or
     without poor labels every document with a token is drawn.
     """
     marked = reviewed(documents, labels, max_reviewed)
-    model = ImportanceModel.fit(marked)
-    scored = materialize(marked.select("doc_id", "half", "good", "poor", model.score(F.col("text")).alias("s")), "importance")
-    flat = scored.select("doc_id", "half", "good", "poor", "s.*").where("n_tokens > 0")
-    k = flat.where(F.col("whole") >= fit_cut(flat)).count() if share is None else round(share * scored.count())
-    least = kth_largest(flat.select(sample_key(F.col("doc_id"), F.col("whole")).alias("v")), k)
-    sampler = DocumentSampler(model, least)
-    return sampler, scored.select("doc_id", sampler.decide(F.col("s")).alias("s")).select("doc_id", "s.*")
+    model, toxicity = ImportanceModel.fit(marked), ToxicityModel.fit(marked)
+    scored = materialize(marked.select("doc_id", "half", "good", "poor", model.score(F.col("text")).alias("s"),
+                                       toxicity.score(F.col("text")).both.alias("worst")), "importance")
+    flat = scored.select("doc_id", "half", "good", "poor", "worst", "s.*").where("n_tokens > 0")
+    clean = flat.where(F.col("worst") <= toxicity.most)
+    k = clean.where(F.col("whole") >= fit_cut(flat)).count() if share is None else round(share * scored.count())
+    least = kth_largest(clean.select(sample_key(F.col("doc_id"), F.col("whole")).alias("v")), k)
+    sampler = DocumentSampler(model, toxicity, least)
+    return sampler, scored.select("doc_id", sampler.decide(F.col("s"), F.col("worst")).alias("s")).select("doc_id", "s.*")
