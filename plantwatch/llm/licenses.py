@@ -1,6 +1,7 @@
 """License notices in text: fixed phrases, and an exact set-similarity join of text blocks with known notices."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from math import ceil
 
@@ -29,6 +30,8 @@ NOTICES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
+# Variants of one notice.
+FAMILIES = {"cc-by-sa": "cc-by", "cc-by-nc": "cc-by"}
 THRESHOLD = 0.8
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -92,17 +95,50 @@ class NoticeIndex:
         return found
 
     def labels(self, text: str) -> tuple[set[str], float]:
-        """Labels of all blocks of a text, and the greatest share found. Of several notices in a block
-        only the fullest and then longest count."""
+        """Labels of all notices in the blocks of a text, and the greatest share found."""
         out, best = set(), 0.0
         for block in blocks(text):
             found = self.match(block)
             if found:
-                most = max((share, len(self.notices[k][1])) for k, share in found.items())
-                out |= {self.notices[k][0] for k, share in found.items() if (share, len(self.notices[k][1])) == most}
-                best = max(best, most[0])
+                out |= self.explained(block, found)
+                best = max(best, *found.values())
         return out, best
 
+    def explained(self, block: str, found: dict[int, float]) -> set[str]:
+        """Labels of the notices found in a block. Variants of one notice hold nearly the same words, so of those at
+        the same place only the fullest and then longest counts."""
+        families = {}
+        for k in found:
+            families.setdefault(FAMILIES.get(self.notices[k][0], self.notices[k][0]), []).append(k)
+        out, own = set(), None
+        for members in families.values():
+            if len({self.notices[k][0] for k in members}) == 1:
+                out.add(self.notices[members[0]][0])
+                continue
+            own = own or words(block)
+            places = sorted((p for k in members for p in self.places(own, k, found[k])), reverse=True)
+            taken = []
+            for share, size, first, last, label in places:
+                if all(last <= a or b <= first or (share, size, first, last) == (s, n, a, b) for s, n, a, b in taken):
+                    taken.append((share, size, first, last))
+                    out.add(label)
+        return out
+
+    def places(self, own: list[str], k: int, share: float) -> list[tuple[float, int, int, int, str]]:
+        """Where words of a block hold a notice in one run: (share, size, first, last + 1, label); the whole block if nowhere."""
+        label, notice, need = self.notices[k]
+        wanted, size, counts, held, out = set(notice), len(notice), Counter(), 0, []
+        for i, w in enumerate(own):
+            if w in wanted:
+                counts[w] += 1
+                held += counts[w] == 1
+            if i >= size and (gone := own[i - size]) in wanted:
+                counts[gone] -= 1
+                held -= counts[gone] == 0
+            if held >= need:
+                out.append((held / size, size, max(i + 1 - size, 0), i + 1, label))
+        return out or [(share, size, 0, len(own), label)]
+
 
 def phrase_places(text_words: list[str], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """Where the words of each phrase stand one after the other: (index of the first word, label)."""
