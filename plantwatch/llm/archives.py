@@ -20,7 +20,7 @@ RECORD_SCHEMA = ("path string, position long, n_bytes long, damage string, recor
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 GZIP, VERSION, BREAK = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 NEXT_RECORD = re.compile(re.escape(GZIP) + b"|" + re.escape(VERSION))
-READ_BYTES, MAX_HEADER = 1 << 20, 1 << 16
+READ_BYTES, HEADER_BYTES = 1 << 20, 1 << 16
 
 
 class Damaged(ValueError):
@@ -88,16 +88,27 @@ class ArchiveReader:
         return size
 
     def _record(self, at: int) -> tuple[dict[str, str], bytes, int]:
-        start = self.file.read_at(MAX_HEADER, at)
+        start = self.file.read_at(HEADER_BYTES, at)
         if start.startswith(GZIP):
             data, end = self._member(at)
             headers, block, used = self._parse(data, lambda n, skip: data[skip:skip + n])
             if used != len(data):
                 raise Damaged("a gzip member holds more than one record")
             return headers, block, end
-        headers, block, used = self._parse(start, lambda n, skip: self.file.read_at(n, at + skip))
+        headers, block, used = self._parse(self._header(start, at), lambda n, skip: self.file.read_at(n, at + skip))
         return headers, block, at + used
 
+    def _header(self, start: bytes, at: int) -> bytes:
+        """Read on from the start of a plain record until its header ends."""
+        data, seen = bytearray(start), 0
+        while data.startswith(VERSION) and data.find(BREAK, seen) < 0 and len(data) <= self.max_record:
+            more = self.file.read_at(READ_BYTES, at + len(data))
+            if not more:
+                break
+            seen = len(data) - len(BREAK) + 1
+            data += more
+        return bytes(data)
+
     def _member(self, at: int) -> tuple[bytes, int]:
         unpack, parts, size = zlib.decompressobj(31), [], 0
         while not unpack.eof:
@@ -115,9 +126,11 @@ class ArchiveReader:
         return b"".join(parts), at - len(unpack.unused_data)
 
     def _parse(self, start: bytes, read) -> tuple[dict[str, str], bytes, int]:
-        head, found, _ = start[:MAX_HEADER].partition(BREAK)
-        if not head.startswith(VERSION) or not found:
-            raise Damaged("no version line" if not head.startswith(VERSION) else "the header has no end")
+        if not start.startswith(VERSION):
+            raise Damaged("no version line")
+        if (ends := start.find(BREAK)) < 0:
+            raise Damaged("the header has no end")
+        head = start[:ends]
         lines = head.decode("utf-8", "replace").split("\r\n")[1:]
         headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
         length = headers.get("content-length", "")

@@ -87,6 +87,15 @@ def test_reader_recovers_after_damage(tmp_path, pack):
     assert [at for at, *_ in seen] == np.cumsum([0, *(n for _, n, _, _ in seen)])[:-1].tolist()
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_reader_takes_headers_of_any_length(tmp_path, pack):
+    urls = ["data:text/html," + "x" * n for n in (10, 65_400, 70_000, 3_000_000)]
+    path = tmp_path / "a.warc"
+    path.write_bytes(b"".join(pack(archives.record(f"urn:page:{i}", u, "2000-01-01T00:00:00Z", b"page")) for i, u in enumerate(urls)))
+    with pa.OSFile(str(path)) as f:
+        assert [h["warc-target-uri"] for _, _, h, _ in archives.ArchiveReader(f)] == urls
+
+
 def test_vector_links_match_all_pairs(spark):
     rng, rows = np.random.default_rng(1), []
     for size in (64, 10):
