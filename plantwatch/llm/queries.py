@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import archives, contamination, duplicates, language_model, languages, licenses, packing, quality, token_files, vectors
+from plantwatch.llm import archives, contamination, duplicates, language_model, languages, licenses, packing, quality, token_files, vectors, windows
 from plantwatch.llm.files import materialize
 from plantwatch.session import new_work_dir
 from plantwatch.tables import read_table
@@ -27,6 +27,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens without padding and give each piece's place and checksum."""
+    pieces = windows.pack_windows(read_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents").withColumn("held_out", id_remainder("doc_id", 4) == 2)

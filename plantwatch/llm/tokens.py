@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -87,3 +88,60 @@ class TextEncoder:
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of this process: later tasks find the words that earlier ones learned."""
     return TextEncoder(path)
+
+
+class LowerCaseEncoder:
+    """Gives the ids of whole texts for a vocabulary that drops white space and letter case, learning each different word once.
+
+    Such a vocabulary cuts a text into runs of letters, single digits and runs of marks, none of which goes across a space or a
+    line end. The strings of special tokens count as ordinary text.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.letters = lru_cache(MAX_CACHED_WORDS)(self._letters)
+        self.words, self.marks = {"": b""}, {"": b""}
+
+    def _letters(self, low: str) -> bytes:
+        ids = [t.id for t in self.tokenizer.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _any(self, words: list[str]) -> list[bytes]:
+        return [pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words. Letters, and ASCII marks after them, are pieces that the model takes as they are."""
+        others = []
+        for w in words:
+            letters = w.rstrip(MARKS)
+            low, marks = letters.lower(), w[len(letters):]
+            if not low.isalpha() or not (low.isascii() or is_normalized("NFC", letters) and "Σ" not in letters):
+                others.append(w)
+                continue
+            if marks not in self.marks:
+                self.marks[marks] = self._any([marks])[0]
+            self.words[w] = self.letters(low) + self.marks[marks]
+        self.words.update(zip(others, self._any(others)))
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit integers; none for a missing text."""
+        texts = [t or "" for t in texts]
+        for first, last in chunks(texts):
+            cut = [t.replace("\n", " ").split(" ") for t in texts[first:last]]
+            new = set().union(*cut).difference(self.words)
+            self._learn(new)
+            for words in cut:
+                yield b"".join(map(self.words.__getitem__, words))
+            if len(self.words) > MAX_CACHED_WORDS:  # common words came early, so the latest ones go
+                for w in new:
+                    del self.words[w]
+
+
+@lru_cache(1)
+def lower_case_encoder(path: str) -> LowerCaseEncoder:
+    """The encoder of this process, as ``text_encoder`` keeps it."""
+    return LowerCaseEncoder(path)
