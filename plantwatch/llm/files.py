@@ -41,10 +41,10 @@ class NewFile:
         return self.path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write a table into the shared work folder and read it back: later steps neither repeat it nor depend on its tasks."""
     path = new_work_dir(df.sparkSession, name) + "/table"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import archives, contamination, duplicates, language_model, languages, licenses, packing, quality, token_files, vectors, windows
+from plantwatch.llm import archives, contamination, duplicates, filter_audit, language_model, languages, licenses, packing, quality, token_files, vectors, windows
 from plantwatch.llm.files import materialize
 from plantwatch.session import new_work_dir
 from plantwatch.tables import read_table
@@ -69,6 +69,11 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show what five text filters remove, repeat and lose in every order, for each language."""
+    return filter_audit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the near-duplicate class of every document; a document without words is a class of its own."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id")
