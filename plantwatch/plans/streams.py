@@ -21,6 +21,7 @@ from plantwatch.sources.rules import rule_loader
 from plantwatch.streaming import jobs as J
 from plantwatch.streaming.restart import run_with_restart
 from plantwatch.streaming.runner import run_bounded
+from plantwatch.streaming.seen_offsets import first_deliveries
 from plantwatch.tables import stream_glob, table_path
 
 # Folder-name settings of archive_batches.
@@ -36,7 +37,7 @@ def replay(spark: SparkSession, tables_dir: str, name: str = "sensor_messages",
     topics = topics or (I.PLANT_TOPICS if name != "event_lines" else [I.EVENTS_TOPIC])
     stream = read_messages(spark, topics, path=stream_glob(tables_dir, name), stream=True,
                            max_files_per_trigger=REPLAY_FILES)
-    return J.deduplicated(stream)
+    return first_deliveries(stream)
 
 
 def file_rules(spark: SparkSession, tables_dir: str):
@@ -209,7 +210,7 @@ def replay_folder(spark: SparkSession, path: str, topics=None, files_per_batch:
     """A folder of captured message files as a stream, ``files_per_batch`` files per micro-batch."""
     stream = read_messages(spark, topics or I.PLANT_TOPICS, path=path, stream=True,
                            max_files_per_trigger=files_per_batch)
-    return J.deduplicated(stream)
+    return first_deliveries(stream)
 
 
 def _line_copies(parts: list[tuple[str, DataFrame]], label: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.schemas import IDENTITY, MESSAGE_SCHEMA
+from plantwatch.schemas import MESSAGE_SCHEMA
 
 
 def parse_topics(topics) -> list[str]:
@@ -62,13 +62,3 @@ def read_messages(spark: SparkSession, topics, *, brokers: str | None = None, pa
     else:
         df = spark.read.options(**(options or {})).parquet(path)
     return df.where(F.col("topic").isin(*names)).select(*MESSAGE_SCHEMA.fieldNames())
-
-
-def distinct_in_stream(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of one message identity in a stream, however late they come.
-
-    Every identity ever seen stays in the query's state, spread over all tasks, so a
-    copy is dropped after days and after restarts too. Long-running streams should
-    keep that state on disk: ``session.RECOMMENDED_CONF`` names the RocksDB store.
-    """
-    return stream.dropDuplicates(IDENTITY)

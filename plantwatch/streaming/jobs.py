@@ -21,8 +21,9 @@ from plantwatch.schemas import IDENTITY, METRICS, READING_FIELDS
 from plantwatch.sinks import archives as AR
 from plantwatch.sinks.folders import write_epoch
 from plantwatch.sinks.topics import TopicSink
-from plantwatch.sources.messages import distinct_in_stream, read_messages
+from plantwatch.sources.messages import read_messages
 from plantwatch.streaming.runner import ALERT_INTERVAL, skip_empty, start_batches
+from plantwatch.streaming.seen_offsets import first_deliveries
 
 # Columns of the landed readings table.
 LANDED_COLUMNS = IDENTITY + ["timestamp", "status", "end_date", "point_id", "task_id", "factor", *METRICS]
@@ -112,7 +113,7 @@ def start_alert_job(spark: SparkSession, topics, load_rules: RuleLoader, sinks:
     """
     stream = read_messages(spark, topics, brokers=brokers, path=path, starting_offsets=starting_offsets,
                            max_files_per_trigger=files_per_batch)
-    return start_batches(deduplicated(stream), alert_handler(load_rules, sinks, **mode), checkpoint,
+    return start_batches(first_deliveries(stream), alert_handler(load_rules, sinks, **mode), checkpoint,
                          interval=interval, bounded=bounded)
 
 
@@ -192,10 +193,5 @@ def capture_handler(folder: str):
     return handle
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """A message stream in which each identity is handed over once, across batches and restarts."""
-    return distinct_in_stream(stream)
-
-
 def read_topic(spark: SparkSession, sink: TopicSink, columns: list[str]) -> DataFrame:
     return sink.read(spark).select(*columns)
