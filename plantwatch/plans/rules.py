@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantwatch.operators import alerts as A, coverage as C, rules as RU, thresholds as TH
-from plantwatch.operators.joins import is_small, DEFAULT_MAX_BROADCAST_ROWS
+from plantwatch.operators.rule_versions import pair_in_force
 from plantwatch.plans import inputs as I
-from plantwatch.schemas import IDENTITY, RULE_COLUMNS, THRESHOLD_COLUMNS
+from plantwatch.schemas import IDENTITY
 
 # Instant of the default point-in-time view of the rules.
 DEFAULT_AS_OF = "2026-03-09T00:00:00Z"
@@ -46,56 +46,10 @@ def rule_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.rule_quality_report(I.rules(spark, tables_dir))
 
 
-def versions_for_pairing(history: DataFrame) -> DataFrame:
-    """Normalized rule versions (nulls read as 0) with their validity bounds ``_from`` and ``_to``."""
-    bounds = history.select(F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *RULE_COLUMNS)
-    return bounds.select("_from", "_to", *RU.normalized_columns()).where(F.col("point_id").isNotNull())
-
-
-def pair_with_history(readings: DataFrame, history: DataFrame, at: str, max_broadcast_rows=None) -> DataFrame:
-    """Pair readings with the rule versions in force at the instant in column ``at``.
-
-    ``history`` holds rule_history rows. The pairing is an equi-join on the point
-    followed by the validity test ``valid_from <= t < valid_to``; the version table
-    is broadcast when its size is under the bound, so readings are not shuffled.
-    """
-    side = versions_for_pairing(history)
-    limit = DEFAULT_MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    side = F.broadcast(side) if is_small(side, limit) else side
-    t = F.col(at)
-    in_force = (F.col("_from").isNull() | (F.col("_from") <= t)) & (F.col("_to").isNull() | (F.col("_to") > t))
-    return readings.join(side, "point_id", "inner").where(in_force).drop("_from", "_to")
-
-
-def _batch_end(batch: str = "batch_id"):
-    """End of a 30-second batch, the instant its rules are looked up at."""
-    from plantwatch.functions.text import batch_start
-    return batch_start(F.col(batch) + F.lit(1))
-
-
-def current_rule_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings paired with the rule versions in force at the end of their 30-second batch."""
-    good = A.with_batch_id(I.good_metrics(spark, tables_dir)).withColumn("_at", _batch_end())
-    history = RU.rule_history(I.rules(spark, tables_dir), I.edits(spark, tables_dir))
-    return pair_with_history(good, history, "_at")
-
-
-def match_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each reading paired with the rules of its point as they stand when its batch runs."""
-    return current_rule_pairs(spark, tables_dir).select(
-        *IDENTITY, "batch_id", "point_id", "rule_id", *THRESHOLD_COLUMNS)
-
-
-def alert_job_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert lines of each reading against the rules standing at the end of its batch."""
-    flagged = TH.flag_pairs(current_rule_pairs(spark, tables_dir))
-    return A.format_alert_lines(flagged)
-
-
 def alert_job_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert lines of each reading against the rule versions in force when it was sent."""
     history = RU.rule_history(I.rules(spark, tables_dir), I.edits(spark, tables_dir))
-    flagged = TH.flag_pairs(pair_with_history(I.good_metrics(spark, tables_dir), history, "timestamp"))
+    flagged = TH.flag_pairs(pair_in_force(I.good_metrics(spark, tables_dir), history, "timestamp"))
     return A.format_alert_lines(flagged, IDENTITY + ["timestamp", "rule_id"])
 
 

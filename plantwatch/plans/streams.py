@@ -9,9 +9,9 @@ topics with a processing-time trigger and Kafka or folder sinks.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.operators import alerts as A, batches as B
+from plantwatch.operators import alerts as A, batches as B, rules as RU
 from plantwatch.plans import inputs as I
-from plantwatch.schemas import IDENTITY, MESSAGE_SCHEMA
+from plantwatch.schemas import IDENTITY, MESSAGE_SCHEMA, THRESHOLD_COLUMNS
 from plantwatch.session import new_work_dir
 from plantwatch.sinks import archives as AR
 from plantwatch.sinks.folders import read_folder
@@ -19,6 +19,7 @@ from plantwatch.sinks.topics import TopicSink
 from plantwatch.sources.messages import read_messages
 from plantwatch.sources.rules import rule_loader
 from plantwatch.streaming import jobs as J
+from plantwatch.streaming.pinned_rules import PinnedRules
 from plantwatch.streaming.restart import run_with_restart
 from plantwatch.streaming.runner import run_bounded
 from plantwatch.streaming.seen_offsets import first_deliveries
@@ -51,14 +52,15 @@ def folder_sinks(work: str) -> J.AlertSinks:
 
 
 def run_alert_job(spark: SparkSession, tables_dir: str, *, packed: bool = False, emergency: str = "bands",
-                  last_per_batch: bool = False, batch_by: str = "sent", files_per_batch: int = REPLAY_FILES) -> J.AlertSinks:
+                  last_per_batch: bool = False, batch_by: str = "sent", files_per_batch: int = REPLAY_FILES,
+                  load_rules=None, rules_at: str = "now") -> J.AlertSinks:
     """Run the alert job over a captured topic until it is drained; returns its sinks."""
     work = new_work_dir(spark, "alert-job")
     sinks = folder_sinks(work)
     source = "packed_messages" if packed else "sensor_messages"
-    query = J.start_alert_job(spark, I.PLANT_TOPICS, file_rules(spark, tables_dir), sinks, f"{work}/checkpoint",
+    query = J.start_alert_job(spark, I.PLANT_TOPICS, load_rules or file_rules(spark, tables_dir), sinks, f"{work}/checkpoint",
                               path=stream_glob(tables_dir, source), files_per_batch=files_per_batch, bounded=True,
-                              emergency=emergency, packed=packed, last_per_batch=last_per_batch, batch_by=batch_by)
+                              emergency=emergency, packed=packed, last_per_batch=last_per_batch, batch_by=batch_by, rules_at=rules_at)
     query.awaitTermination()
     return sinks
 
@@ -77,6 +79,24 @@ def packed_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _alert_rows(spark, run_alert_job(spark, tables_dir, packed=True, emergency="limits"))
 
 
+def edited_rules(spark: SparkSession, tables_dir: str):
+    """A loader of the rule table with its change log, as far as it was written when a batch runs."""
+    return lambda: RU.rule_history(I.rules(spark, tables_dir), I.edits(spark, tables_dir))
+
+
+def alert_job_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert lines of the alert job while rules are edited: each 30-second batch meets the rules that stood at its end."""
+    return _alert_rows(spark, run_alert_job(spark, tables_dir, load_rules=edited_rules(spark, tables_dir), rules_at="batch_end"))
+
+
+def match_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each streamed reading with the rules of its point as they stood at the end of its 30-second batch."""
+    work = new_work_dir(spark, "current-rules")
+    rules = PinnedRules(spark, edited_rules(spark, tables_dir), f"{work}/rules")
+    run_bounded(replay(spark, tables_dir), J.pair_handler(rules, f"{work}/pairs", "batch_end"), f"{work}/checkpoint")
+    return read_folder(spark, f"{work}/pairs").select(*IDENTITY, "batch_id", "point_id", "rule_id", *THRESHOLD_COLUMNS)
+
+
 def alert_job_last_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert message per 30-second batch, that of the batch's last record."""
     sinks = run_alert_job(spark, tables_dir, last_per_batch=True)

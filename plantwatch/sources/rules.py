@@ -29,11 +29,11 @@ def conform_rules(df: DataFrame) -> DataFrame:
 
 def rule_loader(spark: SparkSession, *, url: str | None = None, table: str = "Alert", path: str | None = None,
                 user: str | None = None, password: str | None = None, options: dict | None = None):
-    """A function returning the rule table as it is now; call it once per batch.
+    """A function returning the rule table as it is now; call it once per batch, whose number it accepts.
 
     File-backed rules are listed again at each call, so a rewritten table is seen.
     """
-    def load() -> DataFrame:
+    def load(epoch: int | None = None) -> DataFrame:
         if url is not None:
             return read_rules(spark, url, table, user, password, options)
         return conform_rules(spark.read.parquet(path)).select(*RULE_COLUMNS)

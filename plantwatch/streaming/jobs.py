@@ -15,20 +15,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantwatch.functions.text import batch_start
 from plantwatch.operators import alerts as A, lines as L, packed as P, readings as R
 from plantwatch.operators import rules as RU, thresholds as TH
+from plantwatch.operators.rule_versions import pair_in_force
 from plantwatch.schemas import IDENTITY, METRICS, READING_FIELDS
 from plantwatch.sinks import archives as AR
 from plantwatch.sinks.folders import write_epoch
 from plantwatch.sinks.topics import TopicSink
 from plantwatch.sources.messages import read_messages
+from plantwatch.streaming.pinned_rules import PinnedRules
 from plantwatch.streaming.runner import ALERT_INTERVAL, skip_empty, start_batches
 from plantwatch.streaming.seen_offsets import first_deliveries
 
 # Columns of the landed readings table.
 LANDED_COLUMNS = IDENTITY + ["timestamp", "status", "end_date", "point_id", "task_id", "factor", *METRICS]
 
-RuleLoader = Callable[[], DataFrame]
+RuleLoader = Callable[[int], DataFrame]  # the rules of a batch, by its number
 
 
 @dataclass
@@ -59,8 +62,24 @@ def alert_records(flagged: DataFrame) -> DataFrame:
     return A.format_alert_lines(flagged).select(*IDENTITY, "rule_id", F.col("alert_line").alias("value"))
 
 
-def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str = "bands",
-                  packed: bool = False, last_per_batch: bool = False, batch_by: str = "sent"):
+def rule_pairs(readings: DataFrame, rules: DataFrame, rules_at: str = "now") -> DataFrame:
+    """Readings with numeric metrics, paired with the rules of their point.
+
+    With ``rules_at="now"`` these are all ``rules``. Otherwise ``rules`` holds rule_history rows, of which those count that were in force when
+    the reading was ``"sent"`` or when its 30-second batch ended (``"batch_end"``).
+    """
+    if rules_at == "now":
+        return TH.match_rules(readings, RU.normalize_rules(rules))
+    if rules_at == "sent":
+        return pair_in_force(readings, rules, "timestamp")
+    if rules_at != "batch_end":
+        raise ValueError("rules_at must be 'now', 'sent' or 'batch_end'")
+    ended = A.with_batch_id(readings).withColumn("_ended", batch_start(F.col("batch_id") + 1))
+    return pair_in_force(ended, rules, "_ended").drop("_ended")
+
+
+def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str = "bands", packed: bool = False,
+                  last_per_batch: bool = False, batch_by: str = "sent", rules_at: str = "now"):
     """The alert job's handler.
 
     Per batch: quarantine rejects, publish the event line of every parsed
@@ -69,7 +88,7 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
     With ``last_per_batch`` only one message per batch goes out, the
     concatenated alert lines of the batch's last record (empty when it has
     none); batches are arrival batches (``batch_by="arrival"``, the batch
-    number) or 30-second groups of sending time (``"sent"``).
+    number) or 30-second groups of sending time (``"sent"``). ``rules_at`` is passed to rule_pairs.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         messages = batch.select(*IDENTITY, "timestamp", "value", "key")
@@ -81,12 +100,12 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
             write_epoch(quarantine_rows(classified, metrics), sinks.quarantine, epoch)
             events = R.format_event_lines(readings).select(*IDENTITY, F.col("event_line").alias("value"))
             sinks.events.write(events, epoch)
-            rules = RU.normalize_rules(load_rules()).persist(StorageLevel.MEMORY_AND_DISK)
+            rules = load_rules(epoch).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(rules)
             good = metrics.where(F.col("reason").isNull())
             if batch_by == "arrival":
                 good = good.withColumn("batch_id", F.lit(int(epoch)).cast("bigint"))
-            flagged = TH.flag_pairs(TH.match_rules(good, rules), emergency)
+            flagged = TH.flag_pairs(rule_pairs(good, rules, rules_at), emergency)
             if not last_per_batch:
                 sinks.alerts.write(alert_records(flagged), epoch)
                 return
@@ -102,18 +121,20 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
     return skip_empty(handle)
 
 
-def start_alert_job(spark: SparkSession, topics, load_rules: RuleLoader, sinks: AlertSinks, checkpoint: str, *,
+def start_alert_job(spark: SparkSession, topics, load_rules: Callable[[], DataFrame], sinks: AlertSinks, checkpoint: str, *,
                     brokers: str | None = None, path: str | None = None, files_per_batch: int | None = None,
                     starting_offsets: str = "latest", interval: str = ALERT_INTERVAL, bounded: bool = False,
                     **mode) -> StreamingQuery:
     """Start the alert job on live topics (``brokers``) or on a capture of them (``path``).
 
     It runs until stopped, one batch per ``interval``, or with ``bounded`` until the input is drained. ``load_rules`` is
-    called once per batch, so rule edits apply from the next batch on. ``mode`` is passed to alert_handler.
+    called once per batch, so rule edits apply from the next batch on; a batch that runs again after a stop keeps the rules it had. ``mode``
+    is passed to alert_handler.
     """
     stream = read_messages(spark, topics, brokers=brokers, path=path, starting_offsets=starting_offsets,
                            max_files_per_trigger=files_per_batch)
-    return start_batches(first_deliveries(stream), alert_handler(load_rules, sinks, **mode), checkpoint,
+    return start_batches(first_deliveries(stream), alert_handler(PinnedRules(spark, load_rules, f"{checkpoint}/rules"), sinks, **mode),
+                         checkpoint,
                          interval=interval, bounded=bounded)
 
 
@@ -175,7 +196,7 @@ def line_alert_handler(load_rules: RuleLoader, alerts: TopicSink, quarantine: st
             write_epoch(records.where(F.col("reason").isNotNull()).select(*L.TOKEN_KEYS, "reason", "token"),
                         quarantine, epoch)
             good = records.where(F.col("reason").isNull()).select(*L.TOKEN_KEYS, "point_id", "end_date", *METRICS)
-            rules = RU.normalize_rules(load_rules())
+            rules = RU.normalize_rules(load_rules(epoch))
             pairs = TH.match_rules(good, rules, keys=L.TOKEN_KEYS)
             flagged = TH.flag_pairs(pairs)
             keys = L.TOKEN_KEYS + ["rule_id"]
@@ -186,6 +207,14 @@ def line_alert_handler(load_rules: RuleLoader, alerts: TopicSink, quarantine: st
     return skip_empty(handle)
 
 
+def pair_handler(load_rules: RuleLoader, folder: str, rules_at: str = "now"):
+    """Keep every reading with numeric metrics together with each rule of its point, thresholds included."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        readings = R.with_metrics(R.parse_readings(batch)).where(F.col("reason").isNull())
+        write_epoch(rule_pairs(A.with_batch_id(readings), load_rules(epoch), rules_at), folder, epoch)
+    return skip_empty(handle)
+
+
 def capture_handler(folder: str):
     """Keep every row handed over, with the number of the batch that carried it."""
     def handle(batch: DataFrame, epoch: int) -> None:
