@@ -17,19 +17,36 @@ def finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def hourly_point_stats(metrics: DataFrame) -> DataFrame:
-    """Per point and hour of sending: reading count and min, max and mean of each finite metric.
+def hourly_point_sums(metrics: DataFrame) -> DataFrame:
+    """Per point and hour of sending: reading count, and the extremes, number and sum of each metric's finite values.
 
     ``metrics`` holds extract_metrics rows without a reason, with ``timestamp``.
     """
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in METRICS:
         v = F.when(finite(F.col(m)), F.col(m))
-        aggs += [F.min(v).alias(f"{m}_min"), F.max(v).alias(f"{m}_max"),
-                 F.avg(v.cast("double")).alias(f"{m}_avg")]
+        aggs += [F.min(v).alias(f"{m}_min"), F.max(v).alias(f"{m}_max"), F.count(v).alias(f"{m}_n"), F.sum(v.cast("double")).alias(f"{m}_sum")]
     return metrics.groupBy("point_id", truncate_hour(F.col("timestamp")).alias("hour")).agg(*aggs)
 
 
+def merged_hourly_sums(parts: DataFrame) -> DataFrame:
+    """Rows of hourly_point_sums over separate readings, merged into one per point and hour."""
+    aggs = [F.sum("readings").alias("readings")]
+    for m in METRICS:
+        aggs += [f(f"{m}_{c}").alias(f"{m}_{c}") for c, f in (("min", F.min), ("max", F.max), ("n", F.sum), ("sum", F.sum))]
+    return parts.groupBy("point_id", "hour").agg(*aggs)
+
+
+def with_means(sums: DataFrame) -> DataFrame:
+    return sums.select("point_id", "hour", "readings", *[c for m in METRICS for c in (
+        F.col(f"{m}_min"), F.col(f"{m}_max"), F.try_divide(f"{m}_sum", f"{m}_n").alias(f"{m}_avg"))])
+
+
+def hourly_point_stats(metrics: DataFrame) -> DataFrame:
+    """Per point and hour of sending: reading count and min, max and mean of each finite metric."""
+    return with_means(hourly_point_sums(metrics))
+
+
 def sliding_rms_average(metrics: DataFrame, length: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
     """Count, mean and peak of finite RMS per point over sliding windows aligned to the epoch."""
     finite_rms = metrics.where(finite(F.col("rms")))
@@ -109,6 +126,11 @@ def flag_counts_per_hour(flagged: DataFrame) -> DataFrame:
         F.count(F.when(any_flag(["_emerg_"]), F.lit(1))).alias("emerg_flagged"))
 
 
+def merged_flag_counts(parts: DataFrame) -> DataFrame:
+    """Rows of flag_counts_per_hour over separate pairs, merged into one per point and hour."""
+    return parts.groupBy("point_id", "hour").agg(*[F.sum(c).alias(c) for c in ("pairs", "flagged", "alert_flagged", "emerg_flagged")])
+
+
 def top_breaching_points(flagged: DataFrame, k: int = 10) -> DataFrame:
     """The k points with the most flagged pairs, ties by point id; ranks are unique."""
     per_point = flagged.groupBy("point_id").agg(

@@ -67,11 +67,6 @@ def approx_points_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.approx_points_per_hour(I.readings(spark, tables_dir))
 
 
-def hourly_point_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per point and hour: reading count and min, max, mean of each metric."""
-    return S.hourly_point_stats(I.good_metrics(spark, tables_dir))
-
-
 def sliding_rms_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMS mean and peak per point over one-hour windows sliding every ten minutes."""
     return S.sliding_rms_average(I.good_metrics(spark, tables_dir))
@@ -84,9 +79,4 @@ def point_metric_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points without a valid reading in the last 24 hours of the data."""
-    return S.stale_points(I.messages(spark, tables_dir), latest_reading_per_point(spark, tables_dir))
-
-
-def latest_reading_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest valid reading of each point."""
-    return S.latest_reading_per_point(I.good_metrics(spark, tables_dir))
+    return S.stale_points(I.messages(spark, tables_dir), S.latest_reading_per_point(I.good_metrics(spark, tables_dir)))

@@ -19,6 +19,7 @@ from plantwatch.sinks.topics import TopicSink
 from plantwatch.sources.messages import read_messages
 from plantwatch.sources.rules import rule_loader
 from plantwatch.streaming import jobs as J
+from plantwatch.streaming.dashboards import read_episodes, read_merged
 from plantwatch.streaming.pinned_rules import PinnedRules
 from plantwatch.streaming.restart import run_with_restart
 from plantwatch.streaming.runner import run_bounded
@@ -33,11 +34,12 @@ ARCHIVE_SUFFIX = "txt"
 REPLAY_FILES = 256
 
 
-def replay(spark: SparkSession, tables_dir: str, name: str = "sensor_messages", topics=None) -> DataFrame:
+def replay(spark: SparkSession, tables_dir: str, name: str = "sensor_messages", topics=None,
+           files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """A captured topic table as a message stream, each identity handed over once."""
     topics = topics or (I.PLANT_TOPICS if name != "event_lines" else [I.EVENTS_TOPIC])
     stream = read_messages(spark, topics, path=stream_glob(tables_dir, name), stream=True,
-                           max_files_per_trigger=REPLAY_FILES)
+                           max_files_per_trigger=files_per_batch)
     return first_deliveries(stream)
 
 
@@ -97,6 +99,34 @@ def match_current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_folder(spark, f"{work}/pairs").select(*IDENTITY, "batch_id", "point_id", "rule_id", *THRESHOLD_COLUMNS)
 
 
+def run_dashboards(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = REPLAY_FILES) -> str:
+    """Keep one dashboard table over a replay of the capture; returns the folder that holds it."""
+    work = new_work_dir(spark, "dashboards")
+    stream = replay(spark, tables_dir, files_per_batch=files_per_batch)
+    run_bounded(stream, J.dashboard_handler(file_rules(spark, tables_dir), f"{work}/tables", [table]), f"{work}/checkpoint")
+    return f"{work}/tables"
+
+
+def hourly_point_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per point and hour: reading count and min, max, mean of each metric, as the stream keeps them."""
+    return read_merged(spark, run_dashboards(spark, tables_dir, "hourly_stats"), "hourly_stats")
+
+
+def flag_counts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per point and hour: pairs and flagged pairs, as the stream keeps them."""
+    return read_merged(spark, run_dashboards(spark, tables_dir, "flag_counts"), "flag_counts")
+
+
+def latest_reading_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest valid reading of each point, as the stream keeps it."""
+    return read_merged(spark, run_dashboards(spark, tables_dir, "latest_readings"), "latest_readings")
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of flagged readings of one point and limit, as the stream keeps them."""
+    return read_episodes(spark, run_dashboards(spark, tables_dir, "episodes"))
+
+
 def alert_job_last_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert message per 30-second batch, that of the batch's last record."""
     sinks = run_alert_job(spark, tables_dir, last_per_batch=True)

@@ -8,7 +8,7 @@ and write file output keyed by the batch number, which makes a retried batch
 replace its own output.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +24,7 @@ from plantwatch.sinks import archives as AR
 from plantwatch.sinks.folders import write_epoch
 from plantwatch.sinks.topics import TopicSink
 from plantwatch.sources.messages import read_messages
+from plantwatch.streaming.dashboards import TABLES, update_dashboards
 from plantwatch.streaming.pinned_rules import PinnedRules
 from plantwatch.streaming.runner import ALERT_INTERVAL, skip_empty, start_batches
 from plantwatch.streaming.seen_offsets import first_deliveries
@@ -36,10 +37,11 @@ RuleLoader = Callable[[int], DataFrame]  # the rules of a batch, by its number
 
 @dataclass
 class AlertSinks:
-    """Where the alert job writes: events and alerts topics, and the quarantine folder."""
+    """Where the alert job writes: events and alerts topics, the quarantine folder, and the dashboard tables if wanted."""
     events: TopicSink
     alerts: TopicSink
     quarantine: str
+    dashboards: str | None = None
 
 
 def classify_batch(batch: DataFrame, packed: bool = False) -> DataFrame:
@@ -106,6 +108,10 @@ def alert_handler(load_rules: RuleLoader, sinks: AlertSinks, *, emergency: str =
             if batch_by == "arrival":
                 good = good.withColumn("batch_id", F.lit(int(epoch)).cast("bigint"))
             flagged = TH.flag_pairs(rule_pairs(good, rules, rules_at), emergency)
+            if sinks.dashboards:
+                flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(flagged)
+                update_dashboards(good, flagged, sinks.dashboards, epoch)
             if not last_per_batch:
                 sinks.alerts.write(alert_records(flagged), epoch)
                 return
@@ -215,6 +221,19 @@ def pair_handler(load_rules: RuleLoader, folder: str, rules_at: str = "now"):
     return skip_empty(handle)
 
 
+def dashboard_handler(load_rules: RuleLoader, folder: str, tables: Iterable[str] = TABLES):
+    """Keep dashboard tables alone, without publishing anything."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        readings = R.with_metrics(R.parse_readings(batch)).where(F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = TH.flag_pairs(rule_pairs(readings, load_rules(epoch))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            update_dashboards(readings, flagged, folder, epoch, tables)
+        finally:
+            flagged.unpersist()
+            readings.unpersist()
+    return skip_empty(handle)
+
+
 def capture_handler(folder: str):
     """Keep every row handed over, with the number of the batch that carried it."""
     def handle(batch: DataFrame, epoch: int) -> None:
