@@ -4,7 +4,8 @@ Parsing goes through Spark's variant type: ``try_parse_json`` refuses single
 quotes, trailing commas, duplicate keys in one object, bare NaN and raw control
 characters, and gives null instead of failing the task. It tolerates text after
 the first complete value, so the payload is parsed as the first element of an
-array that a known last element closes: anything after the object breaks it.
+array that the payload's own hash closes. No text can hold its own hash, so
+anything after the object is found out.
 """
 
 from pyspark.sql import Column, functions as F
@@ -28,17 +29,14 @@ assert list(LEAF_PATHS) == READING_FIELDS
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-_LAST = "end of payload"
-
-
 def parse_closed(text: Column) -> Column:
-    """Variant of the payload and a closing element in one array, or null when that is not strict JSON."""
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]'))))
+    """Variant of the payload and its hash in one array, or null when that is not strict JSON."""
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]'))))
 
 
-def single_object(closed: Column) -> Column:
+def single_object(closed: Column, text: Column) -> Column:
     """The payload's object, or null when the payload held anything else beside it."""
-    alone = (F.try_variant_get(closed, "$[1]", "string") == F.lit(_LAST)) & F.variant_get(closed, "$[2]", "variant").isNull()
+    alone = F.try_variant_get(closed, "$[1]", "string") == F.sha2(text, 256)
     return F.when(alone, F.variant_get(closed, "$[0]", "variant"))
 
 

@@ -50,7 +50,7 @@ def classify_payloads(df: DataFrame, payload: Column, lenient: bool = False) ->
     kept as spelled in the payload.
     """
     closed = df.withColumn("payload", payload).select("*", _once(J.parse_closed(F.col("payload"))).alias("_closed"))
-    parsed = closed.select("*", _once(J.single_object(F.col("_closed"))).alias("doc"))
+    parsed = closed.select("*", _once(J.single_object(F.col("_closed"), F.col("payload"))).alias("doc"))
     nodes = parsed.select("*", _once(F.struct(*[J.leaf(F.col("doc"), f).alias(f) for f in READING_FIELDS])).alias("_node"))
     kinds = [F.col(f"_kind_{f}") for f in READING_FIELDS]
     typed = nodes.select("*", _once(F.struct(

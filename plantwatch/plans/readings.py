@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.operators import batches as B, messages as M, readings as R, stats as S
+from plantwatch.operators import batches as B, messages as M, offsets as O, readings as R, stats as S
 from plantwatch.plans import inputs as I
 from plantwatch.schemas import IDENTITY, METRICS, READING_FIELDS
 
@@ -62,6 +62,11 @@ def out_of_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.out_of_order_messages(I.messages(spark, tables_dir))
 
 
+def captured_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured runs of offsets per partition, with the number of messages missing between them."""
+    return O.captured_ranges(I.messages(spark, tables_dir))
+
+
 def approx_points_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and estimated distinct points per topic and hour."""
     return S.approx_points_per_hour(I.readings(spark, tables_dir))

@@ -14,6 +14,7 @@ from plantwatch.plans import inputs as I
 from plantwatch.schemas import IDENTITY, MESSAGE_SCHEMA, THRESHOLD_COLUMNS
 from plantwatch.session import new_work_dir
 from plantwatch.sinks import archives as AR
+from plantwatch.sinks.compaction import merge_days, read_days
 from plantwatch.sinks.folders import read_folder
 from plantwatch.sinks.topics import TopicSink
 from plantwatch.sources.messages import read_messages
@@ -220,6 +221,16 @@ def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(_archived(spark, key_values).select(F.lit("key_value").alias("layout"), "batch_id", "line")))
 
 
+def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the capture in both layouts, merge the batch folders into one per day, and read the merged archive."""
+    merged = []
+    for layout, root in zip(("tuple", "key_value"), run_archive_job(spark, tables_dir)):
+        target = new_work_dir(spark, "archive-days")
+        merge_days(spark, root, target)
+        merged.append(read_days(spark, root, target).select(F.lit(layout).alias("layout"), "day", "line"))
+    return merged[0].unionByName(merged[1])
+
+
 def line_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert lines from the captured events topic, one per line record and matching rule."""
     work = new_work_dir(spark, "line-alert-job")

@@ -1,6 +1,7 @@
 """Payloads, lines and archives at the edge of what is accepted. All inputs are made up for the tests."""
 
 import json
+from hashlib import sha256
 
 import helpers as H
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from plantwatch.streaming.runner import run_bounded
 
 def test_text_beside_the_object_is_malformed(spark):
     good = H.payload()
-    texts = [good, f" {good}\n", f"{good} {good}", good + "}", f"{good} junk }}", f"{good},{good}", f'{good},"end of payload"', f"[{good}]"]
+    texts = [good, f" {good}\n", f"{good} {good}", good + "}", f"{good} junk }}", f"{good},{good}", f'{good},"end of payload"', f"[{good}]", f'{good},"end of payload"] junk',
+             f'{good},"{sha256(good.encode()).hexdigest()}"] junk']
     rows = R.classify_messages(H.messages(spark, [(t, i) for i, t in enumerate(texts)])).select("offset", "reason").collect()
-    assert {r.offset: r.reason for r in rows} == {0: None, 1: None} | dict.fromkeys(range(2, 8), "malformed_json")
+    assert {r.offset: r.reason for r in rows} == {0: None, 1: None} | dict.fromkeys(range(2, 10), "malformed_json")
 
 
 def test_each_leaf_is_read_once(spark):
