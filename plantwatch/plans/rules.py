@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.operators import alerts as A, coverage as C, rules as RU, thresholds as TH
+from plantwatch.operators import alerts as A, coverage as C, edit_impact as EI, forecast as FC, rules as RU, thresholds as TH
 from plantwatch.operators.rule_versions import pair_in_force
 from plantwatch.plans import inputs as I
 from plantwatch.schemas import IDENTITY
@@ -59,6 +59,16 @@ def rule_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rule_coverage_gaps(I.good_metrics(spark, tables_dir), history)
 
 
+def rule_edit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per threshold edit, how many captured readings would start or stop being flagged."""
+    return EI.edit_impact(I.good_metrics(spark, tables_dir), I.rules(spark, tables_dir), I.edits(spark, tables_dir))
+
+
+def limit_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until each metric reaches its upper alert limit on its present trend."""
+    return FC.limit_forecast(I.good_metrics(spark, tables_dir), RU.normalize_rules(I.rules(spark, tables_dir)))
+
+
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The threshold table as typed rows, from its file copy.
 
