@@ -215,4 +215,5 @@ def read_archives(files: DataFrame) -> DataFrame:
                     out = pd.DataFrame(some, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")])
                     yield out.astype({"payload_bytes": "Int64"})
 
-    return files.select("path").repartition("path").mapInPandas(read, RECORD_SCHEMA)
+    n_files = max(1, files.count())  # named, so that Spark doesn't put the short list of files into one task
+    return files.select("path").repartition(n_files, "path").mapInPandas(read, RECORD_SCHEMA)

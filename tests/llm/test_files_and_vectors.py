@@ -71,6 +71,8 @@ def test_archives_round_trip(spark, tmp_path):
                len((h or "").encode()), archives.digest((h or "").encode())) for i, _, h in pages]
     assert told == sorted(map(str, wanted))
     assert all(r.damage is None for r in got)
+    listed = spark.createDataFrame([(f"{files.first().path}",)] * 3, "path string")
+    assert archives.read_archives(listed).rdd.getNumPartitions() == 3
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
