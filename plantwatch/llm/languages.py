@@ -18,12 +18,16 @@ from plantwatch.llm.words import chunks
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SIZES = (3, 4)  # bytes per n-gram
-LETTER = re.compile(r"[^\W\d_]")
+ASCII_LETTER = re.compile("[A-Za-z]")
 # A-Z become a-z; other ASCII characters that are no letters become spaces.
 LETTERS_ONLY = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
 PREDICTION_SCHEMA = "lang_pred string, score double, ambiguous boolean"
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text) and bool(ASCII_LETTER.search(text) or any(map(str.isalpha, text)))
+
+
 def ngram_buckets(texts: list[str]):
     """For runs of texts: (first text, bucket of every n-gram of each size, where each text starts among them)."""
     for first, last in chunks(texts, 1 << 18):
@@ -89,7 +93,7 @@ class LanguageModel:
 
         A missing text, or one without letters, is ``und``, as is every text if no language was learned.
         """
-        known = np.array([bool(t and LETTER.search(t)) for t in texts], bool) & bool(self.languages)
+        known = np.array([has_letter(t) for t in texts], bool) & bool(self.languages)
         out = pd.DataFrame({"lang_pred": np.full(len(texts), UNKNOWN, object), "score": 0.0, "ambiguous": False})
         kept = [texts[i] for i in np.flatnonzero(known)]
         if kept:
