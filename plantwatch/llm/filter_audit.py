@@ -1,11 +1,10 @@
 """Audit of filters that run one after the other: what each removes, repeats and loses in every order of them.
 
 Each filter's failing documents are stored as a relation of their ids. What a row of filters leaves over depends on which
-filters it holds, not on their order. So for every set of filters, left-anti joins with these relations give the survivors, and
-the step from one set to the next gives what a filter removes there.
+filters it holds, not on their order. So left-semi and left-anti joins with these relations give the survivors of every set of
+filters, and the step from one set to the next gives what a filter removes there.
 """
 
-from functools import reduce
 from itertools import permutations
 from math import factorial
 
@@ -54,21 +53,20 @@ def failing_ids(documents: DataFrame, filters=text_filters, repeat: str | None =
 def survivors(documents: DataFrame, failures: DataFrame, names: str) -> DataFrame:
     """Count by part, for every set of filters, the documents that pass all of them: part, passed (a bit per filter), and sums.
 
-    ``documents`` holds ``doc_id, text_hash, part, good, toxic``. Only those that fail some filter take part in the joins by set;
-    the others pass every set.
+    ``documents`` holds ``doc_id, text_hash, part, good, toxic``. Filter by filter, a left-semi join takes the documents that fail
+    it and a left-anti join those that pass. In the end all that fail the same filters are together, and what a set of filters leaves over
+    is the sum of those that fail none of the set.
     """
-    def counted(df: DataFrame, passed: Column, sign: int = 1) -> DataFrame:
-        sums = df.groupBy("part").agg(*(F.sum(sign * c).alias(name) for name, c in (("n", F.lit(1)), ("n_good", F.col("good")), ("n_toxic", F.col("toxic")))))
-        return sums.withColumn("passed", passed)
-
-    every_set = F.explode(F.sequence(F.lit(0), F.lit((1 << len(names)) - 1)))
-    relations = [failures.where(F.col("filter") == name).select(*KEY) for name in names]
-    left = [documents.join(failures.select(*KEY), KEY, "left_semi")]
-    for passed in range(1, 1 << len(names)):
-        last = passed.bit_length() - 1
-        left.append(left[passed ^ 1 << last].join(relations[last], KEY, "left_anti"))
-    parts = [counted(documents, every_set), counted(left[0], every_set, -1), *(counted(df, F.lit(i)) for i, df in enumerate(left))]
-    return reduce(DataFrame.union, parts).groupBy("part", "passed").agg(*(F.sum(c).alias(c) for c in ("n", "n_good", "n_toxic")))
+    split = documents.withColumn("failed", F.lit(0))
+    for i, name in enumerate(names):
+        relation = failures.where(F.col("filter") == name).select(*KEY)
+        fails = split.join(relation, KEY, "left_semi").withColumn("failed", F.col("failed") + F.lit(1 << i))
+        split = materialize(fails.unionByName(split.join(relation, KEY, "left_anti")), "documents-by-failures")
+    alike = split.groupBy("part", "failed").agg(F.count("*").alias("n"), F.sum("good").alias("n_good"), F.sum("toxic").alias("n_toxic"))
+    every_set = F.explode(F.sequence(F.lit(0), F.lit((1 << len(names)) - 1))).alias("passed")
+    passes = F.col("failed").bitwiseAND(F.col("passed")) == 0
+    return alike.select("*", every_set).groupBy("part", "passed").agg(
+        *(F.sum(F.when(passes, F.col(c)).otherwise(0)).alias(c) for c in ("n", "n_good", "n_toxic")))
 
 
 def audit(documents: DataFrame, labels: DataFrame, filters=text_filters, repeat: str | None = "E") -> DataFrame:
