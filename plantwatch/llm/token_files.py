@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -23,6 +24,7 @@ SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 NO_ID = -(1 << 63)  # how a missing document id is written
 FILE_SCHEMA = "path string, part int, n_documents long, n_tokens long"
+FILE_TYPES = pa.schema([("path", pa.string()), ("part", pa.int32()), ("n_documents", pa.int64()), ("n_tokens", pa.int64())])
 DOCUMENT_SCHEMA = "doc_id long, start long, ids binary"
 
 
@@ -98,14 +100,14 @@ def write_documents(documents: DataFrame, folder: str, end_id: int = 0, tokenize
             if writer is None:
                 part = TaskContext.get().partitionId()
                 encoder, writer = text_encoder(path), TokenFileWriter(folder, f"tokens-{part:06d}.zst")
-            for doc_id, ids in zip(batch.doc_id, encoder.encode(batch.text.tolist())):
-                writer.add(None if pd.isna(doc_id) else int(doc_id), ids + end)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+                writer.add(doc_id, ids + end)
         if writer:
-            done = writer.finish()
-            yield pd.DataFrame({"path": [done], "part": [part], "n_documents": [len(writer.doc_ids)], "n_tokens": [writer.n_tokens]})
+            row = {"path": writer.finish(), "part": part, "n_documents": len(writer.doc_ids), "n_tokens": writer.n_tokens}
+            yield pa.RecordBatch.from_pylist([row], schema=FILE_TYPES)
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInPandas(write, FILE_SCHEMA)
+    return ordered.mapInArrow(write, FILE_SCHEMA)
 
 
 def read_documents(files: DataFrame) -> DataFrame:

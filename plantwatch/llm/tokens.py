@@ -38,6 +38,7 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.endings: dict[str, bytes] = {}  # ids of the marks that words end in
         self.line_end = self._ids("\n").tobytes()
         self.words: dict[str, bytes] = {}
@@ -47,8 +48,12 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Letters, and marks after them, are pieces that the model takes as they are."""
-        others, tokenize = [], self.tokenizer.model.tokenize
+        others, tokenize, id_bytes = [], self.tokenizer.model.tokenize, self.id_bytes
         for w in words:
+            if w.isalpha():
+                piece = SPACE + (w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS))
+                self.words[w] = b"".join([id_bytes[t.id] for t in tokenize(piece)])
+                continue
             before, space, letters = (self.line_end, "", w[1:]) if w[0] == "\n" else (b"", SPACE, w)
             ending = b""
             if not letters.isalpha():
@@ -60,8 +65,7 @@ class TextEncoder:
                 ending = self.endings.get(marks) or self.endings.setdefault(marks, self._ids(marks).tobytes())
             if not letters.isascii():
                 letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = [t.id for t in tokenize(space + letters)]
-            self.words[w] = before + pack(f"<{len(ids)}I", *ids) + ending
+            self.words[w] = before + b"".join([id_bytes[t.id] for t in tokenize(space + letters)]) + ending
         whole = [w if w[0] == "\n" else " " + w for w in others]
         for w, e in zip(others, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self.words[w] = pack(f"<{len(e.ids)}I", *e.ids)
