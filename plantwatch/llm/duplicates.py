@@ -131,7 +131,7 @@ def typical(groups: DataFrame, key: str) -> DataFrame:
 
 
 def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """The rarest shingles of each text: a row of ``doc_id, n, shingle, place`` for each, the rarest at place 0.
+    """The number of shingles of each text and its rarest ones, the rarest first: ``doc_id, n, shingles``.
 
     All texts put shingles in one order, by counts that some shingles may share. Two near duplicates then have one in common
     among as many of their first as may be missing, plus one.
@@ -164,19 +164,17 @@ def rarest_shingles(texts: DataFrame) -> DataFrame:
         for some in shingles(batches):
             rarest = [own[np.lexsort((own, counts[(own >> shift).astype(np.int64)]))[:len(own) - ceil(SIMILARITY * len(own) - 1e-9) + 1]]
                       for _, own in some]
-            sizes = [len(r) for r in rarest]
-            if some:
-                yield pd.DataFrame({"doc_id": np.repeat([i for i, _ in some], sizes), "n": np.repeat([len(own) for _, own in some], sizes),
-                                    "shingle": np.concatenate(rarest).view(np.int64), "place": np.concatenate([np.arange(k) for k in sizes])})
+            yield pd.DataFrame({"doc_id": [i for i, _ in some], "n": [len(own) for _, own in some], "shingles": [r.view(np.int64) for r in rarest]})
 
-    return texts.mapInPandas(choose, "doc_id long, n int, shingle long, place int")
+    return texts.mapInPandas(choose, "doc_id long, n int, shingles array<long>")
 
 
-def with_classes(rows: DataFrame, links: DataFrame, doc_id: str) -> DataFrame:
-    """Add the class that the links so far give each text."""
-    found = components(links).select(F.col("node").alias("_node"), "component")
-    return rows.join(found, F.col(doc_id) == F.col("_node"), "left").withColumn(
-        "class_id", F.coalesce("component", doc_id)).drop("_node", "component")
+def merged_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes ``doc_id, class_id`` after joining those that new links connect; only these links are looked at."""
+    side = lambda end: classes.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").where("class_a <> class_b").selectExpr("class_a a", "class_b b")
+    found = components(between).select(F.col("node").alias("class_id"), "component")
+    return materialize(classes.join(found, "class_id", "left").select("doc_id", F.coalesce("component", "class_id").alias("class_id")), "text-classes")
 
 
 def split_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -185,30 +183,35 @@ def split_groups(rows: DataFrame, key: str) -> DataFrame:
         F.sum("k").alias("size"), F.max_by("class_id", "k").alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes"), "split-groups")
 
 
-def link_crowded(links: DataFrame, crowded: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add links between texts of crowded groups that the links so far leave in different classes.
+def link_crowded(classes: DataFrame, crowded: DataFrame, documents: DataFrame) -> DataFrame:
+    """Join the classes of near duplicates in crowded groups that comparing with typical texts leaves apart.
 
     The passage that crowds a group is frequent, so the rarest shingles of its texts lie outside of it. Where these are shared by
-    many too, texts are first compared with a typical one again; then all pairs still apart are looked at.
+    many too, texts are first compared with a typical one again; then all pairs still apart are looked at. Classes are joined to
+    whole texts, before these are split into one row per sample or shingle.
     """
-    placed = materialize(with_classes(crowded, links, "a.doc_id"), "crowded-classes")
-    apart = materialize(placed.join(split_groups(placed, "sample"), "sample", "left_semi").groupBy("a.doc_id").agg(F.first("a").alias("a")), "texts-apart")
+    texts = crowded.groupBy("a.doc_id").agg(F.first("a").alias("a"), F.collect_set("sample").alias("crowds"))
+    placed = materialize(texts.join(classes, "doc_id"), "crowded-texts")
+    samples_of = placed.select("doc_id", "class_id", F.explode("crowds").alias("sample"))
+    apart = materialize(placed.select("doc_id", "a").join(
+        samples_of.join(split_groups(samples_of, "sample"), "sample", "left_semi"), "doc_id", "left_semi"), "texts-apart")
     if apart.isEmpty():
-        return links
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(apart, "doc_id", "left_semi")
-    rarest = materialize(rarest_shingles(materialize(texts, "crowded-texts")), "rarest-shingles")
+        return classes
+    rarest = materialize(rarest_shingles(materialize(
+        documents.select(F.col("doc_id").cast("long"), "text").join(apart, "doc_id", "left_semi"), "apart-documents")), "rarest-shingles")
 
-    def grouped():
-        rows = materialize(with_classes(rarest, links, "doc_id"), "shingle-classes")
+    def grouped(classes):
+        rows = rarest.join(classes, "doc_id").select("doc_id", "n", "class_id", F.posexplode("shingles").alias("place", "shingle"))
         return materialize(rows.join(split_groups(rows, "shingle"), "shingle"), "shingle-groups")
 
-    def linked(pairs):
-        return materialize(links.union(aligned(materialize(pairs, "candidates"), documents)), "links")
+    def compared(classes, pairs):
+        return merged_classes(classes, materialize(aligned(materialize(pairs, "candidates"), documents), "links"))
 
-    large = grouped().where(F.col("size") > SMALL_GROUP).join(apart, "doc_id").select("shingle", "a")
+    rows = grouped(classes)
+    large = rows.where(F.col("size") > SMALL_GROUP).join(apart, "doc_id").select("shingle", "a")
     if not large.isEmpty():
-        links = linked(in_order(large.join(typical(large, "shingle"), "shingle").where((F.col("a.doc_id") != F.col("b.doc_id")) & alike("a", "b"))))
-    rows = grouped()
+        classes = compared(classes, in_order(large.join(typical(large, "shingle"), "shingle").where((F.col("a.doc_id") != F.col("b.doc_id")) & alike("a", "b"))))
+        rows = grouped(classes)
     # Of two texts, the shorter one can miss fewer shingles. One of them is outside the group's main class.
     short = rows.where(F.col("place") <= F.col("n") * (1 - 2 * OVERLAP) + 1e-6)
     outside = F.col("class_id") != F.col("main")
@@ -218,7 +221,7 @@ def link_crowded(links: DataFrame, crowded: DataFrame, documents: DataFrame) ->
              for x, y in ((short.where(outside), rows), (short.where(~outside), rows.where(outside)))]
     side = lambda name, to: apart.select(F.col("doc_id").alias(name), F.col("a").alias(to))
     found = materialize(pairs[0].union(pairs[1]).distinct(), "pairs-apart")
-    return linked(in_order(found.join(side("x", "a"), "x").join(side("y", "b"), "y").where(alike("a", "b"))))
+    return compared(classes, in_order(found.join(side("x", "a"), "x").join(side("y", "b"), "y").where(alike("a", "b"))))
 
 
 def aligned(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -250,9 +253,8 @@ def classes(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("samples").alias("samples")), "texts")
     pairs, crowded = candidates(texts)
     links = materialize(aligned(materialize(pairs, "candidates"), documents), "links")
-    found = components(link_crowded(links.select("a", "b", "similarity"), crowded, documents))
-    named = materialize(texts.select("fingerprint", F.col("doc_id").alias("node")).join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("class_id")), "text-classes")
+    found = link_crowded(merged_classes(texts.selectExpr("doc_id", "doc_id class_id"), links), crowded, documents)
+    named = materialize(texts.select("fingerprint", "doc_id").join(found, "doc_id").select("fingerprint", "class_id"), "fingerprint-classes")
     return sketches.select("fingerprint", "doc_id").join(named, "fingerprint").select("doc_id", "class_id")
 
 
