@@ -8,6 +8,7 @@ A few insults hardly change a document's mean, so toxic text is told by each doc
 never drawn.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ PRIOR = 0.02  # weight of the model of all text within that of good text
 TYPICAL_TOKENS = 200
 MAX_REVIEWED = 100_000
 PIECE_BYTES = 2 << 20  # of text held as n-grams at once
-SCORE_SCHEMA = "n_tokens long, own double, other double, whole double"
+SCORES = ["n_tokens", "own", "other", "whole"]
+WORST = ["own", "other", "both"]
 
 
 def ngram_counts(texts: list[str | None]):
@@ -35,21 +37,35 @@ def ngram_counts(texts: list[str | None]):
     return (both >> np.uint64(50)).astype(np.int64), np.concatenate([doc, doc[pairs]]), np.diff(bounds)
 
 
+def rated(text: Column, names: list[str], *rates: Callable[[list[str]], np.ndarray]) -> Column:
+    """A struct of doubles for each text, from functions that give a row of numbers per name and a column per text."""
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    @returning_memory
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, parts = batch.fillna("").tolist(), [np.empty((len(names), 0))]
+            for first, last in chunks(texts, PIECE_BYTES):
+                parts.append(np.concatenate([r(texts[first:last]) for r in rates]))
+            yield pd.DataFrame(np.concatenate(parts, 1).T, columns=names)
+
+    return rate(text)
+
+
 def reviewed(documents: DataFrame, labels: DataFrame, max_reviewed: int = MAX_REVIEWED) -> DataFrame:
-    """Add ``half`` (0 or 1), ``good``, ``poor``, ``toxic`` and ``clean`` to documents from ``doc_id, quality, toxic`` labels.
+    """Mark documents by ``doc_id, quality, toxic`` labels.
 
-    Good means quality 1 and not toxic, poor means quality 0, clean means reviewed and not toxic. At most ``max_reviewed`` labels are used, chosen by a hash of
-    the id, so their table is small enough to broadcast. Repeated labels of a document count as its worst.
+    Returns the document as struct ``document``, its doc_id and text, and half (0 or 1), good, poor, toxic and clean. Good means
+    quality 1 and not toxic, poor means quality 0, clean means reviewed and not toxic. At most ``max_reviewed`` labels are used,
+    chosen by a hash of the id, so their table is small enough to broadcast. Repeated labels of a document count as its worst.
     """
-    known = (labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.min("quality").alias("_quality"), F.max("toxic").alias("_toxic"))
-             .orderBy(F.xxhash64("_id"), "_id").limit(max_reviewed))
-    is_toxic = F.coalesce("_toxic", F.lit(0)) != 0
-    is_good = (F.col("_quality") == 1) & ~is_toxic
-    return documents.join(F.broadcast(known), F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", "text", F.pmod(F.xxhash64("_id"), F.lit(2)).cast("int").alias("half"),
-        F.coalesce(is_good, F.lit(False)).alias("good"), F.coalesce(F.col("_quality") == 0, F.lit(False)).alias("poor"),
-        is_toxic.alias("toxic"), (F.col("_id").isNotNull() & ~is_toxic).alias("clean"))
+    known = (labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_reviewed).select(F.struct("*").alias("label")))
+    is_toxic = F.coalesce("label.toxic", F.lit(0)) != 0
+    is_good = (F.col("label.quality") == 1) & ~is_toxic
+    return documents.select(F.struct("*").alias("document")).join(F.broadcast(known), F.col("document.doc_id") == F.col("label.doc_id"), "left").select(
+        "document", "document.doc_id", "document.text", F.pmod(F.xxhash64("label.doc_id"), F.lit(2)).cast("int").alias("half"),
+        F.coalesce(is_good, F.lit(False)).alias("good"), F.coalesce(F.col("label.quality") == 0, F.lit(False)).alias("poor"),
+        is_toxic.alias("toxic"), (F.col("label.doc_id").isNotNull() & ~is_toxic).alias("clean"))
 
 
 @dataclass
@@ -71,7 +87,7 @@ class ImportanceModel:
                     totals += np.bincount(half[first:last][doc] * BUCKETS + buckets, minlength=3 * BUCKETS).reshape(3, BUCKETS)
             yield pd.DataFrame({"bucket": np.arange(BUCKETS), "first": totals[0], "second": totals[1], "rest": totals[2]})
 
-        sums = marked.mapInPandas(count, "bucket int, first long, second long, rest long").groupBy("bucket").agg(
+        sums = marked.select("text", "half", "good").mapInPandas(count, "bucket int, first long, second long, rest long").groupBy("bucket").agg(
             *(F.sum(c).alias(c) for c in ("first", "second", "rest"))).toPandas()
         counts = np.zeros((3, BUCKETS))
         counts[:, sums.bucket] = sums[["first", "second", "rest"]].T
@@ -80,21 +96,11 @@ class ImportanceModel:
         prior = PRIOR * good.sum(1, keepdims=True) + 1e-9
         return ImportanceModel(np.log((good + prior * everything) / (good.sum(1, keepdims=True) + prior) / everything))
 
-    def score(self, text: Column) -> Column:
-        """Per document its tokens and the mean log ratio of its n-grams by the models of half 0, half 1 and both."""
-        ratios = self.ratios
-
-        @F.pandas_udf(SCORE_SCHEMA)
-        def score(column: pd.Series) -> pd.DataFrame:
-            texts, parts = column.fillna("").tolist(), [np.empty((4, 0))]
-            for first, last in chunks(texts, PIECE_BYTES):
-                buckets, doc, n = ngram_counts(texts[first:last])
-                grams = np.maximum(np.bincount(doc, minlength=len(n)), 1)
-                parts.append(np.stack([n, *(np.bincount(doc, r[buckets], len(n)) / grams for r in ratios)]))
-            found = np.concatenate(parts, 1)
-            return pd.DataFrame({"n_tokens": found[0].astype(int), "own": found[1], "other": found[2], "whole": found[3]})
-
-        return score(text)
+    def rate(self, texts: list[str]) -> np.ndarray:
+        """Per text its tokens and the mean log ratio of its n-grams by the models of half 0, half 1 and both."""
+        buckets, doc, n = ngram_counts(texts)
+        grams = np.maximum(np.bincount(doc, minlength=len(n)), 1)
+        return np.stack([n, *(np.bincount(doc, r[buckets], len(n)) / grams for r in self.ratios)])
 
 
 @dataclass
@@ -128,26 +134,18 @@ class ToxicityModel:
         counts = counts.reshape(2, 2, -1)
         shares = np.log((counts[..., :-1] + 0.5) / (counts[..., -1:] + 1))
         model = ToxicityModel((shares[:, 1] - shares[:, 0]).astype(np.float32))
-        judged = materialize(known.select("half", F.col("clean").alias("good"), F.col("toxic").alias("poor"), model.score(F.col("text")).alias("s")), "toxicity")
+        judged = materialize(known.select("half", F.col("clean").alias("good"), F.col("toxic").alias("poor"), rated(F.col("text"), WORST, model.rate).alias("s")), "toxicity")
         model.most = -fit_cut(judged.selectExpr("half", "good", "poor", "1 n_tokens", "-s.own own", "-s.other other"))
         return model
 
-    def score(self, text: Column) -> Column:
-        """Per document its greatest log ratio of a word by half 0, by half 1, and by the lower of both."""
-        ratios = np.stack([*self.ratios, self.ratios.min(0)])
-
-        @F.pandas_udf("own double, other double, both double")
-        def score(column: pd.Series) -> pd.DataFrame:
-            texts, parts = column.fillna("").tolist(), [np.empty((3, 0))]
-            for first, last in chunks(texts, PIECE_BYTES):
-                words, bounds = word_hashes(texts[first:last])
-                found, some = np.full((3, last - first), -100.0), np.diff(bounds) > 0
-                if some.any():
-                    found[:, some] = np.maximum.reduceat(ratios[:, (words >> np.uint64(46)).astype(np.int64)], bounds[:-1][some], axis=1)
-                parts.append(found)
-            return pd.DataFrame(np.concatenate(parts, 1).T, columns=["own", "other", "both"])
-
-        return score(text)
+    def rate(self, texts: list[str]) -> np.ndarray:
+        """Per text its greatest log ratio of a word by half 0, by half 1, and by the lower of both."""
+        words, bounds = word_hashes(texts)
+        found, some = np.full((3, len(texts)), -100.0), np.diff(bounds) > 0
+        if some.any():
+            ratios = self.ratios[:, (words >> np.uint64(46)).astype(np.int64)]
+            found[:, some] = np.maximum.reduceat(np.stack([*ratios, ratios.min(0)]), bounds[:-1][some], axis=1)
+        return found
 
 
 def fit_cut(scored: DataFrame) -> float:
@@ -210,13 +208,31 @@ class DocumentSampler:
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add to each document the struct ``drawn``: n_tokens, log_importance, sample_key and selected."""
-        scores = F.struct(self.model.score(F.col("text")).alias("s"), self.toxicity.score(F.col("text")).both.alias("worst"))
-        return documents.withColumn("drawn", scores).withColumn("drawn", self.decide(F.col("drawn.s"), F.col("drawn.worst")))
+        return documents.withColumn("drawn", score(self.model, self.toxicity)).withColumn("drawn", self.decide(F.col("drawn")))
 
-    def decide(self, score: Column, worst: Column) -> Column:
+    def decide(self, score: Column) -> Column:
         key = F.when(score.n_tokens > 0, sample_key(F.col("doc_id"), score.whole))
-        return F.struct(score.n_tokens.alias("n_tokens"), (score.whole * TYPICAL_TOKENS).alias("log_importance"),
-                        key.alias("sample_key"), F.coalesce((key >= F.lit(self.least_key)) & (worst <= self.toxicity.most), F.lit(False)).alias("selected"))
+        return F.struct(score.n_tokens.cast("long").alias("n_tokens"), (score.whole * TYPICAL_TOKENS).alias("log_importance"), key.alias("sample_key"),
+                        F.coalesce((key >= F.lit(self.least_key)) & (score.both <= self.toxicity.most), F.lit(False)).alias("selected"))
+
+
+def score(model: ImportanceModel, toxicity: ToxicityModel) -> Column:
+    """The scores of ``text`` by both models."""
+    return rated(F.col("text"), SCORES + ["both"], model.rate, lambda texts: toxicity.rate(texts)[2:])
+
+
+def draw(documents: DataFrame, labels: DataFrame, share: float | None, max_reviewed: int, keep: list[str]) -> tuple[DocumentSampler, DataFrame]:
+    """Score every document once and draw the sample: the sampler, and rows of the structs ``document``, with the columns to keep, and ``drawn``."""
+    marked = reviewed(documents, labels, max_reviewed)
+    model, toxicity = ImportanceModel.fit(marked), ToxicityModel.fit(marked)
+    scored = materialize(marked.select(F.struct(*(F.col("document")[c].alias(c) for c in keep)).alias("document"), "doc_id", "half", "good", "poor",
+                                       score(model, toxicity).alias("s")), "importance")
+    flat = scored.select("doc_id", "half", "good", "poor", "s.*").where("n_tokens > 0")
+    clean = flat.where(F.col("both") <= toxicity.most)
+    k = clean.where(F.col("whole") >= fit_cut(flat)).count() if share is None else round(share * scored.count())
+    least = kth_largest(clean.select(sample_key(F.col("doc_id"), F.col("whole")).alias("v")), k)
+    sampler = DocumentSampler(model, toxicity, least)
+    return sampler, scored.select("document", sampler.decide(F.col("s")).alias("drawn"))
 
 
 def draw_sample(documents: DataFrame, labels: DataFrame, share: float | None = None,
@@ -227,13 +243,10 @@ def draw_sample(documents: DataFrame, labels: DataFrame, share: float | None = N
     good and poor ones. Toxic documents and those without any token are never drawn. Repeated rows are drawn together. Without good or
     without poor labels every document with a token is drawn.
     """
-    marked = reviewed(documents, labels, max_reviewed)
-    model, toxicity = ImportanceModel.fit(marked), ToxicityModel.fit(marked)
-    scored = materialize(marked.select("doc_id", "half", "good", "poor", model.score(F.col("text")).alias("s"),
-                                       toxicity.score(F.col("text")).both.alias("worst")), "importance")
-    flat = scored.select("doc_id", "half", "good", "poor", "worst", "s.*").where("n_tokens > 0")
-    clean = flat.where(F.col("worst") <= toxicity.most)
-    k = clean.where(F.col("whole") >= fit_cut(flat)).count() if share is None else round(share * scored.count())
-    least = kth_largest(clean.select(sample_key(F.col("doc_id"), F.col("whole")).alias("v")), k)
-    sampler = DocumentSampler(model, toxicity, least)
-    return sampler, scored.select("doc_id", sampler.decide(F.col("s"), F.col("worst")).alias("s")).select("doc_id", "s.*")
+    sampler, judged = draw(documents, labels, share, max_reviewed, ["doc_id"])
+    return sampler, judged.select("document.doc_id", "drawn.*")
+
+
+def keep_sample(documents: DataFrame, labels: DataFrame, share: float | None = None, max_reviewed: int = MAX_REVIEWED) -> DataFrame:
+    """The documents that the sample of ``draw_sample`` takes, with all their columns, whatever these are called."""
+    return draw(documents, labels, share, max_reviewed, documents.columns)[1].where("drawn.selected").select("document.*")
