@@ -17,8 +17,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the importance sample takes."""
-    sampler, _ = quality.draw_sample(docs, read_table(spark, sf_dir, "labels"))
-    return sampler.judge(docs).where("drawn.selected").select(docs.columns)
+    hand_over_in_small_batches(spark)
+    return quality.keep_sample(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
