@@ -55,15 +55,25 @@ def chunks(texts: list[str], max_bytes: int = CHUNK_BYTES):
         yield first, len(texts)
 
 
+def parts_of(raw: bytes, classes: np.ndarray, max_bytes: int = CHUNK_BYTES):
+    """Cut a long text between words into parts of about ``max_bytes``; a word that is longer stays whole."""
+    first, step = 0, 1 << 16
+    while len(raw) - first > max_bytes:
+        gaps = (at + k for at in range(first + max_bytes, len(raw), step)
+                for k in np.flatnonzero(classes[np.frombuffer(raw[at:at + step], np.uint8)] == 0)[:1].tolist())
+        last = next(gaps, len(raw))
+        yield raw[first:last]
+        first = last
+    yield raw[first:]
+
+
 def word_hashes(texts: list[str | None], classes: np.ndarray = ALPHANUMERIC, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased if asked, and the bounds of each text's words among them.
 
-    Text i owns ``hashes[bounds[i]:bounds[i + 1]]``. A missing text has no words.
+    Text i owns ``hashes[bounds[i]:bounds[i + 1]]``. A missing text has no words. Long texts are read in parts, so that only
+    their hashes take memory in proportion to their length.
     """
-    texts = [t or "" for t in texts]
-    found, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
-    for first, last in chunks(texts):
-        raw = [t.encode("utf-8", "replace") for t in texts[first:last]]
+    def hashed(raw: list[bytes]) -> np.ndarray:
         joined = b" " + b" ".join(raw) + b" "
         buf = np.frombuffer(joined.lower() if lower else joined, np.uint8)
         kind = classes[buf]
@@ -74,7 +84,13 @@ def word_hashes(texts: list[str | None], classes: np.ndarray = ALPHANUMERIC, low
         np.cumsum((buf + np.uint64(1)) * up[:len(buf)], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * down[starts]))
         places = 1 + np.cumsum([0, *(len(r) + 1 for r in raw)])
-        counts.append(np.diff(np.searchsorted(starts, places)))
+        return np.diff(np.searchsorted(starts, places))
+
+    texts = [t or "" for t in texts]
+    found, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in chunks(texts):
+        raw = [t.encode("utf-8", "replace") for t in texts[first:last]]
+        counts.append(hashed(raw) if len(raw) > 1 else sum(hashed([part]) for part in parts_of(raw[0], classes)))
     return np.concatenate(found), np.cumsum(np.concatenate(counts))
 
 
