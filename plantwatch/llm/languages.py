@@ -5,6 +5,7 @@ the language whose codeword fits all the answers best wins, so a few wrong bits
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -18,6 +19,7 @@ from plantwatch.llm.words import chunks
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SIZES = (3, 4)  # bytes per n-gram
+AT_ONCE = 1 << 19  # n-grams whose weights are held at once
 ASCII_LETTER = re.compile("[A-Za-z]")
 # A-Z become a-z; other ASCII characters that are no letters become spaces.
 LETTERS_ONLY = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
@@ -88,6 +90,15 @@ class LanguageModel:
     scale: np.ndarray     # languages x bits: the mean margin on a language's own texts
     least_lead: float = 0.05
 
+    def summed(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The summed weights of each text's n-grams; a long text is added up in parts."""
+        sums = np.zeros((len(starts), self.weights.shape[1]))
+        for first in range(0, len(grams), AT_ONCE):
+            part = grams[first:first + AT_ONCE]
+            own = slice(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, first + len(part)))
+            sums[own] += np.add.reduceat(self.weights[part], np.maximum(starts[own] - first, 0))
+        return sums
+
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """The language of each whole text, how sure it is (0 to 1), and whether the runner-up is nearly as good.
 
@@ -97,7 +108,7 @@ class LanguageModel:
         out = pd.DataFrame({"lang_pred": np.full(len(texts), UNKNOWN, object), "score": 0.0, "ambiguous": False})
         kept = [texts[i] for i in np.flatnonzero(known)]
         if kept:
-            margins = np.concatenate([sum(np.add.reduceat(self.weights[g], starts) for g in found)
+            margins = np.concatenate([sum(self.summed(g, starts) for g in found)
                                       / np.diff([*starts, len(found[0])])[:, None]
                                       for _, found, starts in ngram_buckets(kept)])
             # A clear bit on a language's own texts counts in full; one that hardly differs from the others' counts little.
@@ -133,7 +144,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 def predict_language(model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``ambiguous`` for each text."""
     @F.pandas_udf(PREDICTION_SCHEMA)
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return model.predict(texts.tolist())
+    @returning_memory
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield model.predict(texts.tolist())
 
     return predict(text)
