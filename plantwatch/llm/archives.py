@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.files import NewFile, in_batches, materialize, open_store
+from plantwatch.llm.files import in_batches, materialize
+from plantwatch.stores import NewFile, open_store
 
 FILE_SCHEMA = "path string, n_records long, n_bytes long"
 RECORD_SCHEMA = ("path string, position long, n_bytes long, damage string, record_type string, record_id string, url string, "

@@ -17,8 +17,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.files import NewFile, in_batches, open_store
+from plantwatch.llm.files import in_batches
 from plantwatch.llm.tokens import text_encoder, tokenizer_path
+from plantwatch.stores import NewFile, open_store
 
 SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])

@@ -7,11 +7,20 @@ arrive in several micro-batches therefore keeps all of them, and a replay
 never doubles a line.
 """
 
+import re
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from plantwatch.functions.text import MICROS_PER_BATCH, batch_id, decode_utf8
+from plantwatch.stores import NewFile
 
 FOLDER = "batch"
+LINES_FILE = "lines.txt"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+UNSAFE = re.compile(r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]""")  # characters that Spark escapes in the names of partition folders
 
 
 def tuple_line(key: Column, value: Column) -> Column:
@@ -48,26 +57,60 @@ def archive_lines(messages: DataFrame, layout: str, folder=utc_folder) -> DataFr
     return messages.select(folder(b).alias(FOLDER), line.alias("line")).where(F.col("line").isNotNull())
 
 
+def folder_path(root: str, folder: str, epoch: int) -> str:
+    """Where a batch folder keeps the lines of one micro-batch, spelled as Spark spells partition folders."""
+    return f"{root.rstrip('/')}/{FOLDER}={UNSAFE.sub(lambda c: f'%{ord(c[0]):02X}', folder)}/epoch={epoch}"
+
+
 def write_archive(lines: DataFrame, root: str, epoch: int, codec: str | None = None) -> None:
     """Write ``(folder, line)`` rows as text under ``root/batch=<folder>/epoch=<epoch>``.
 
-    Dynamic partition overwrite replaces only the folders this micro-batch
-    writes, so a retried batch overwrites its own output and nothing else.
-    Rows are range-partitioned by folder first: each folder is written by one
-    task, or by a few when it is large, instead of a small file from every task.
+    A retried batch overwrites its own output and nothing else. An archive has a folder for every 30 seconds, so each task
+    writes the folders dealt to it one after the other, a single file in each, which takes the place of its predecessor once
+    it is complete. Compressed files (``codec``) go through Spark's text writer, which takes far longer for each folder.
     """
-    ranged = lines.repartitionByRange(FOLDER, "line")
-    w = (ranged.withColumn("epoch", F.lit(int(epoch))).select(FOLDER, "epoch", "line").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER, "epoch"))
+    epoch = int(epoch)
     if codec:
-        w = w.option("compression", codec)
-    w.text(root)
+        (lines.repartitionByRange(FOLDER, "line").withColumn("epoch", F.lit(epoch)).select(FOLDER, "epoch", "line").write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER, "epoch").option("compression", codec).text(root))
+        return
+
+    def write(batches):
+        name = out = None
+        for batch in batches:
+            for folder, rows in groupby(zip(*(column.to_pylist() for column in batch.columns)), itemgetter(0)):
+                if folder != name:
+                    if out:
+                        yield finished(name, out)
+                    name, out = folder, NewFile(folder_path(root, folder, epoch), LINES_FILE)
+                out.write(b"".join(line + b"\n" for _, line in rows))
+        if out:
+            yield finished(name, out)
+
+    def finished(name: str, out: NewFile) -> pa.RecordBatch:
+        out.finish()
+        return pa.record_batch({FOLDER: [name], "bytes": [out.size]})
+
+    rows = lines.select(FOLDER, F.encode("line", "UTF-8").alias("line")).repartition(FOLDER).sortWithinPartitions(FOLDER)
+    rows.mapInArrow(write, f"{FOLDER} string, bytes long").agg(F.sum("bytes")).collect()
+
+
+def archived_text(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The text of an archive's files as ``value, batch, epoch``; ``options`` are those of Spark's text reader.
+
+    Spark lists folders in one task each, up to 10,000 at a time. That takes longer than reading them, so here a task lists many.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        return spark.read.schema(f"value string, {FOLDER} string, epoch long").text(root, **options)
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived text lines with the folder they sit in; line breaks inside a value split lines."""
-    return (spark.read.option("recursiveFileLookup", "false").text(root)
-            .select(F.col(FOLDER).cast("string").alias(FOLDER), F.col("value").alias("line")))
+    return archived_text(spark, root).select(FOLDER, F.col("value").alias("line"))
 
 
 def batch_of_utc_folder(folder: Column) -> Column:
@@ -88,7 +131,7 @@ def messages_from_tuples(spark: SparkSession, root: str, topic: str = "archive")
     folder holds the record, and the identity is the archive ``topic`` with a
     unique offset per record.
     """
-    records = spark.read.option("lineSep", ")\n(").text(root)
+    records = archived_text(spark, root, lineSep=")\n(")
     inner = F.regexp_replace(F.regexp_replace("value", r"\A\(", ""), r"\)\n?\z", "")
     parts = records.select(FOLDER, F.split(inner, ",", 2).alias("part")).where(F.size("part") == 2)
 

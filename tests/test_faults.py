@@ -54,3 +54,21 @@ def test_a_late_copy_is_dropped_after_a_restart(spark, tmp_path):
         H.messages(spark, rows).coalesce(1).write.mode("append").parquet(source)
         run_bounded(replay_folder(spark, source), capture_handler(handed), str(tmp_path / "checkpoint"))
     assert sorted(r.offset for r in spark.read.parquet(handed).collect()) == [0, 1, 2]
+
+
+def test_an_archive_keeps_one_file_per_folder_and_a_retry_replaces_it(spark, tmp_path):
+    root = tmp_path / "a"
+    odd_name = lambda batch: AR.millis_folder(batch, "plant:50%", "txt")
+
+    def archive(epoch, values):
+        lines = AR.archive_lines(H.messages(spark, [(v, i, 30 * (i % 90)) for i, v in enumerate(values)]), "key_value", odd_name)
+        AR.write_archive(lines, str(root), epoch)
+
+    archive(0, [f"first try {i}" for i in range(180)])
+    archive(0, [f"é {i}" for i in range(180)])
+    archive(1, ["later"])
+    files = [p.relative_to(root).parts for p in root.rglob("*") if p.is_file()]
+    assert len(files) == 91 and len({(folder, epoch) for folder, epoch, _ in files}) == 91
+    got = AR.read_archive(spark, str(root)).collect()
+    assert sorted(r.line for r in got) == sorted(["k\tlater"] + [f"k\té {i}" for i in range(180)])
+    assert all(r.batch.startswith("plant:50%-") and r.batch.endswith(".txt") for r in got)
