@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from plantwatch.functions.text import MICROS_PER_BATCH
-from plantwatch.sinks.archives import FOLDER, batch_of_utc_folder
+from plantwatch.sinks.archives import FOLDER, archived_text, batch_of_utc_folder
 
 SOURCE = [FOLDER, "epoch"]
 MERGED = f"{FOLDER} string, epoch long, run long"
@@ -34,8 +34,7 @@ def merged_folders(spark: SparkSession, target: str) -> DataFrame:
 
 def waiting(spark: SparkSession, root: str, target: str, whole_files: bool) -> DataFrame:
     """Lines, or whole files, of the batch folders that are not merged yet."""
-    lines = spark.read.schema(f"value string, {FOLDER} string, epoch long").text(root, wholetext=whole_files)
-    return lines.join(merged_folders(spark, target).select(*SOURCE), SOURCE, "left_anti")
+    return archived_text(spark, root, wholetext=whole_files).join(merged_folders(spark, target).select(*SOURCE), SOURCE, "left_anti")
 
 
 def merge_days(spark: SparkSession, root: str, target: str, batch_of=batch_of_utc_folder) -> bool:
