@@ -52,7 +52,7 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     if (found.bytes or 0) <= MAX_BROADCAST_BYTES:
         windows = F.broadcast(windows)
     at = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w")).select(
-        "doc_id", "text_hash", "w", F.explode(F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)))).alias("at"))
+        "doc_id", "text_hash", "w", F.size("w").cast("long").alias("n_words"), F.explode(F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)))).alias("at"))
     keys = [F.struct(F.lit(n).alias("key_words"), key(F.col("w"), F.col("at"), n).alias("key")) for n in lengths]
     keyed = at.select("*", F.explode(F.array(*keys)).alias("k")) if len(keys) > 1 else at.withColumn("k", keys[0])
     same = ((F.col("k.key_words") == windows.key_words) & (F.col("k.key") == windows.key)
@@ -60,8 +60,9 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     hits = keyed.join(windows, same, "left").where("at = 0 or window_words is not null")
     span = F.when(F.col("window_words").isNotNull(),
                   F.struct(F.col("at").alias("first"), (F.col("at") + F.size("window_words")).alias("last")))
-    per_row = hits.groupBy("doc_id", "text_hash").agg(F.max(F.when(F.col("at") == 0, F.size("w"))).cast("long").alias("n_words"),
-                                         F.array_sort(F.collect_set(span)).alias("spans"), F.collect_set("items").alias("items"))
+    # The words stay behind here: grouping keeps its rows in memory, and a text's words take several times the room of the text.
+    per_row = hits.select("doc_id", "text_hash", "n_words", span.alias("span"), "items").groupBy("doc_id", "text_hash").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"), F.collect_set("items").alias("items"))
     return per_row.select("doc_id", "text_hash", "n_words", merged(F.col("spans")).alias("spans"),
                           F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")).withColumn(
         "n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"]))
