@@ -51,6 +51,13 @@ def test_contamination_matches_a_search_word_by_word(spark, texts):
     assert contamination.drop_contaminated(texts(docs), bench.limit(0)).count() == len(docs)
 
 
+def test_hits_are_grouped_without_the_words_of_their_texts(spark, texts, capsys):
+    bench = spark.createDataFrame([("i", "a b c")], "item_id string, text string")
+    contamination.find_hits(texts([(1, "x a b c")]), bench).explain("formatted")
+    grouped = re.findall(r"ObjectHashAggregate.*?\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out, re.S)
+    assert grouped and not any(re.search(r"\bw#", columns) for columns in grouped)
+
+
 def test_spans_are_cut_out(spark):
     row = spark.sql("select 'a b c d e' text, array(named_struct('first', 1, 'last', 3)) spans")
     assert row.select(contamination.cut_out(F.col("text"), F.col("spans"))).first()[0] == "a d e"
