@@ -11,7 +11,7 @@ SPECIAL_FLOATS = {"NaN": float("nan"), "Infinity": float("inf"),
                   "+Infinity": float("inf"), "-Infinity": float("-inf")}
 
 # ASCII whitespace trimmed around a metric before it is read.
-_ASCII_SPACE = r"[ \t\n\r\f\x0B]"
+_ASCII_SPACE = " \t\n\r\f\x0B"
 
 MICROS_PER_BATCH = 30_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -23,7 +23,7 @@ def decode_utf8(col: Column) -> Column:
 
 
 def trim_ascii(col: Column) -> Column:
-    return F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    return F.btrim(col, F.lit(_ASCII_SPACE))
 
 
 def to_float32(col: Column) -> Column:

@@ -45,10 +45,12 @@ class AlertSinks:
 
 
 def classify_batch(batch: DataFrame, packed: bool = False) -> DataFrame:
-    """Distinct messages of a batch with reason and reading leaves; packed values are unpacked first."""
-    if packed:
-        return P.classify_packed(P.decompress_payloads(batch))
-    return R.classify_messages(R.distinct_messages(batch))
+    """Distinct messages of a batch with reason and reading leaves; packed values are unpacked first.
+
+    Only rejects keep their payload: jobs hold these rows in memory, and a reading's payload would be most of its size.
+    """
+    classified = P.classify_packed(P.decompress_payloads(batch)) if packed else R.classify_messages(R.distinct_messages(batch))
+    return classified.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def quarantine_rows(classified: DataFrame, readings_with_metrics: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from helpers import messages, payload
 from plantwatch.operators import readings as R
+from plantwatch.streaming.jobs import classify_batch
 
 
 def _by_offset(df, col):
@@ -56,3 +57,8 @@ def test_event_line_and_metrics(spark):
 def test_decode_replaces_invalid_utf8(spark):
     df = messages(spark, [("x", 1)]).withColumn("value", F.unhex(F.lit("61FF62")))
     assert R.decode_messages(df).first()["value_text"] == "a�b"
+
+
+def test_jobs_hold_only_the_payloads_of_rejects(spark):
+    msgs = messages(spark, [(payload(), 1), ("{not json", 2), (None, 3)])
+    assert _by_offset(classify_batch(msgs), "payload") == {1: None, 2: "{not json", 3: None}
