@@ -9,32 +9,65 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW, OVERLAP = 32, 8
+CLASSES, WIDTH, SIGNS = 64, 16, 24
+AT_ONCE = 64
 MOST = np.float32(30)  # scores above it count as it, in training and use
-MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+BEFORE = np.tril(np.ones((WINDOW, WINDOW), np.float32))  # each place looks at itself and those before it
 
 
-def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def turned(x: np.ndarray) -> np.ndarray:
+    """Each matrix transposed, laid out for fast products."""
+    return np.ascontiguousarray(x.swapaxes(1, 2))
+
+
+def exp_below(x: np.ndarray) -> None:
+    """Replace scores by their exponentials; those above ``MOST`` count as it."""
+    if x.max() > MOST:
+        np.minimum(x, MOST, out=x)
+    np.exp(x, out=x)
+
+
+def shares(scores: np.ndarray) -> np.ndarray:
+    """How much each place of a window attends to each other, from their scores."""
+    exp_below(scores)
+    scores *= BEFORE
+    scores /= (scores @ np.ones(WINDOW, scores.dtype))[..., None]
+    return scores
+
+
+def windows(ids: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut one text into windows of inputs, next ids, and which of these count here.
 
     Windows overlap so that each id but those at the start has some context; each counts once, where it has most.
     """
     n = len(ids) - 1
-    starts = np.arange(0, max(n - OVERLAP, 1), WINDOW - OVERLAP)
+    starts = np.arange(0, max(n - overlap, 1), WINDOW - overlap)
     at = starts[:, None] + np.arange(WINDOW)
-    counts = (at < n) & ((at - starts[:, None] >= OVERLAP) | (starts[:, None] == 0))
+    counts = (at < n) & ((at - starts[:, None] >= overlap) | (starts[:, None] == 0))
     at = np.minimum(at, n - 1)
     return ids[at], ids[at + 1], counts
 
 
-def group_ids(ids: np.ndarray, vocabulary: int, classes: int, rng: np.random.Generator) -> np.ndarray:
+def random_signs(vocabulary: int) -> np.ndarray:
+    """1 or -1 for each id in each of ``SIGNS`` dimensions; whole numbers add up to the same sum in any order."""
+    return np.random.default_rng(3).choice(np.array([-1, 1], np.int8), (SIGNS, vocabulary))
+
+
+def count_neighbours(ids: np.ndarray, vocabulary: int, signs: np.ndarray) -> np.ndarray:
+    """How often each id occurs, and the sums of the signs of the ids before and after it: a row each, a column per id."""
+    pairs, n = np.unique(ids[:-1].astype(np.int64) * vocabulary + ids[1:], return_counts=True)
+    first, second = np.divmod(pairs, vocabulary)
+    add = lambda to, of: [np.bincount(to, n * s[of], vocabulary) for s in signs]
+    return np.stack([np.bincount(ids, minlength=vocabulary), *add(second, first), *add(first, second)])
+
+
+def group_ids(seen: np.ndarray, around: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """A class for each id by k-means over its neighbours; ids that never occur form the last class."""
-    signs = rng.normal(size=(vocabulary, 24)).astype(np.float32)
-    seen = np.bincount(ids, minlength=vocabulary)
-    around = np.zeros((vocabulary, 48), np.float32)
-    np.add.at(around[:, :24], ids[1:], signs[ids[:-1]])
-    np.add.at(around[:, 24:], ids[:-1], signs[ids[1:]])
     known = np.flatnonzero(seen)
-    points = around[known] / (seen[known, None] + 2)
+    out = np.full(len(seen), classes - 1)
+    if not len(known):
+        return out
+    points = (around[:, known].T / (seen[known, None] + 2)).astype(np.float32)
     points -= np.average(points, axis=0, weights=seen[known])
     centers = points[np.argsort(-seen[known], kind="stable")[:classes - 1]]
     for _ in range(12):
@@ -42,7 +75,6 @@ def group_ids(ids: np.ndarray, vocabulary: int, classes: int, rng: np.random.Gen
         weight = np.bincount(near, seen[known], len(centers))
         sums = np.stack([np.bincount(near, seen[known] * p, len(centers)) for p in points.T], 1)
         centers = np.where(weight[:, None] > 0, sums / np.maximum(weight, 1)[:, None], centers).astype(np.float32)
-    out = np.full(vocabulary, classes - 1)
     out[known] = near
     return out
 
@@ -61,22 +93,16 @@ class AttentionModel:
         d = self.to_class.shape[0]
         rows = self.token_table[inputs]
         rows += self.place_table
-        scores = rows[..., :d] @ rows[..., d:2 * d].swapaxes(1, 2)
-        np.minimum(scores, MOST, out=scores)
-        scores += MASK
-        np.exp(scores, out=scores)
-        mixed = scores @ rows[..., 2 * d:3 * d]
-        mixed /= scores.sum(2, keepdims=True)
+        mixed = shares(rows[..., :d] @ turned(rows[..., d:2 * d])) @ rows[..., 2 * d:3 * d]
         mixed += rows[..., 3 * d:]
         logits = mixed.reshape(-1, d) @ self.to_class
         logits += self.bias
-        np.minimum(logits, MOST, out=logits)
         flat = nexts.ravel()
-        chosen = logits[np.arange(len(flat)), self.token_class[flat]]
-        np.exp(logits, out=logits)
-        return (chosen - np.log(logits.sum(1)) + self.log_share[flat]).reshape(nexts.shape)
+        chosen = np.minimum(logits[np.arange(len(flat)), self.token_class[flat]], MOST)
+        exp_below(logits)
+        return (chosen - np.log(logits @ np.ones(logits.shape[1], logits.dtype)) + self.log_share[flat]).reshape(nexts.shape)
 
-    def score(self, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:
         """Log10 of the probability of each text, whose first id is context only."""
         cut = [windows(t) for t in texts]
         owner = np.repeat(np.arange(len(texts)), [len(c[0]) for c in cut])
@@ -86,57 +112,123 @@ class AttentionModel:
         return np.bincount(owner, sums, len(texts)) / np.log(10)
 
 
-def train(texts: list[np.ndarray], vocabulary: int, classes: int = 64, width: int = 16, steps: int = 400, batch: int = 128,
-          seed: int = 5) -> AttentionModel:
-    """Fit a model to texts of ids by Adam on the cross-entropy of the next id's class. Without texts all ids are alike."""
-    rng = np.random.default_rng(seed)
-    ids = np.concatenate(texts) if texts else np.zeros(2, int)
-    token_class = group_ids(ids, vocabulary, classes, rng)
-    seen = np.bincount(ids, minlength=vocabulary) + 0.1
-    log_share = np.log(seen / np.bincount(token_class, seen, classes)[token_class])
-    d, new = width, lambda *shape: rng.normal(0, 0.3 / np.sqrt(shape[0]), shape).astype(np.float32)
-    p = {"tokens": rng.normal(0, 0.3, (vocabulary, d)).astype(np.float32), "places": np.zeros((WINDOW, d), np.float32),
-         "query": new(d, d), "key": new(d, d), "value": new(d, d), "out": new(d, d), "to_class": new(d, classes),
-         "bias": np.log(np.bincount(token_class, seen, classes) / seen.sum() + 1e-7).astype(np.float32)}
-    p["bias"] -= p["bias"].mean()
-    first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    cut = [windows(t) for t in texts if len(t) > 1]
-    inputs, nexts, counts = (np.concatenate([c[k] for c in cut]) for k in range(3)) if cut else (np.empty((0, WINDOW), int),) * 3
-    for step in range(1, steps + 1 if len(inputs) else 0):
-        some = rng.integers(0, len(inputs), batch)
-        grads = gradients(p, inputs[some], token_class[nexts[some]], counts[some])
-        rate = 0.02 * min(1, step / 20) * (1 - step / (steps + 1))
+@dataclass
+class Vocabulary:
+    """What is counted before training: the class of each id, and its number of occurrences."""
+
+    token_class: np.ndarray
+    seen: np.ndarray
+
+    @staticmethod
+    def of(counted: np.ndarray) -> "Vocabulary":
+        """From the sum of what ``count_neighbours`` gives for all texts."""
+        return Vocabulary(group_ids(counted[0], counted[1:]), counted[0] + 0.1)
+
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        d = WIDTH
+        return {"tokens": (len(self.seen), d), "places": (WINDOW, d), "query": (d, d), "key": (d, d), "value": (d, d), "out": (d, d),
+                "to_class": (d, CLASSES), "bias": (CLASSES,)}
+
+    def parameters(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The named parts of all parameters in one row."""
+        shapes = self.shapes()
+        cuts = np.cumsum([np.prod(s) for s in shapes.values()])
+        return {k: part.reshape(s) for (k, s), part in zip(shapes.items(), np.split(flat, cuts[:-1]))}
+
+    def untrained(self) -> np.ndarray:
+        """Random parameters that give each class its share of all ids."""
+        rng, shapes = np.random.default_rng(5), self.shapes()
+        p = {k: rng.normal(0, 0.3 / np.sqrt(1 if k == "tokens" else s[0]), s) for k, s in shapes.items()}
+        share = np.log(np.bincount(self.token_class, self.seen, CLASSES) / self.seen.sum() + 1e-7)
+        p |= {"places": np.zeros(shapes["places"]), "bias": share - share.mean()}
+        return np.concatenate([v.ravel() for v in p.values()]).astype(np.float32)
+
+    def model(self, flat: np.ndarray) -> AttentionModel:
+        p = self.parameters(flat)
+        table = lambda x: np.concatenate([x @ p["query"] / np.float32(np.sqrt(WIDTH)), x @ p["key"], x @ p["value"] @ p["out"], x], 1)
+        log_share = np.log(self.seen / np.bincount(self.token_class, self.seen, CLASSES)[self.token_class])
+        return AttentionModel(self.token_class, log_share.astype(np.float32), table(p["tokens"]), table(p["places"]), p["to_class"], p["bias"])
+
+
+def train(flat: np.ndarray, known: Vocabulary, texts: list[np.ndarray], rate: float, batch: int, least_steps: int = 0) -> np.ndarray:
+    """Improve parameters by Adam on the cross-entropy of the next id's class, over every window of the texts once or more."""
+    cut = [windows(t, 0) for t in texts if len(t) > 1]
+    if not cut:
+        return flat
+    inputs, nexts, counts = (np.concatenate([c[k] for c in cut]) for k in range(3))
+    del cut
+    flat = flat.copy()
+    p = known.parameters(flat)
+    first, second, changes, scratch = (np.zeros_like(flat) for _ in range(4))
+    change = known.parameters(changes)
+    order = np.random.default_rng(5).permutation(len(inputs))
+    steps = max(least_steps, -(-len(inputs) // batch))
+    for step in range(1, steps + 1):
+        some = order[np.arange((step - 1) * batch, step * batch) % len(order)]
+        grads = gradients(p, inputs[some], known.token_class[nexts[some]], counts[some])
+        now = rate * min(1, step / 20) * (1 - step / (steps + 1)) / (1 - 0.9 ** step)
         for k, g in grads.items():
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            p[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
-    table = lambda x: np.concatenate([x @ p["query"] / np.float32(np.sqrt(d)), x @ p["key"], x @ p["value"] @ p["out"], x], 1)
-    return AttentionModel(token_class, log_share.astype(np.float32), table(p["tokens"]), table(p["places"]), p["to_class"], p["bias"])
+            change[k][...] = g
+        first *= np.float32(0.9)
+        first += np.multiply(changes, np.float32(0.1), out=scratch)
+        second *= np.float32(0.99)
+        second += np.multiply(np.multiply(changes, changes, out=scratch), np.float32(0.01), out=scratch)
+        np.sqrt(np.multiply(second, np.float32(1 / (1 - 0.99 ** step)), out=scratch), out=scratch)
+        scratch += np.float32(1e-8)
+        np.divide(first, scratch, out=scratch)
+        scratch *= np.float32(now)
+        flat -= scratch
+    return flat
 
 
 def gradients(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy of the counted next classes."""
+    """Gradients of the mean cross-entropy of the counted next classes.
+
+    A few windows are worked on at a time, as many as fit in a processor's cache.
+    """
+    weights = counts / np.float32(max(counts.sum(), 1))
+    parts = [inputs_gradients(p, *(x[i:i + AT_ONCE] for x in (inputs, classes, weights))) for i in range(0, len(inputs), AT_ONCE)]
+    total = {k: sum(part[k] for part in parts) for k in parts[0] if k != "inputs"}
+    ids, by_column = inputs.ravel().astype(np.int64), np.concatenate([part["inputs"] for part in parts]).T.astype(float)
+    tokens = np.stack([np.bincount(ids, column, len(p["tokens"])) for column in by_column])
+    return {"tokens": tokens.T, **total}
+
+
+def inputs_gradients(p: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the weighted cross-entropy by all parameters but the ids' own, and by each place of the ``inputs``."""
     d = p["tokens"].shape[1]
-    x = p["tokens"][inputs] + p["places"]
-    q, k, v = x @ p["query"] / np.float32(np.sqrt(d)), x @ p["key"], x @ p["value"]
-    raw = q @ k.swapaxes(1, 2)
-    a = np.exp(np.minimum(raw, MOST) + MASK)
-    a /= a.sum(2, keepdims=True)
-    mixed = a @ v
-    h = x + mixed @ p["out"]
-    logits = h @ p["to_class"] + p["bias"]
-    g = np.exp(np.minimum(logits, MOST))
-    g /= g.sum(2, keepdims=True)
-    np.put_along_axis(g, classes[..., None], np.take_along_axis(g, classes[..., None], 2) - 1, 2)
-    g *= (counts / np.float32(max(counts.sum(), 1)))[..., None] * (logits < MOST)
+    shape, root = (*inputs.shape, d), np.float32(np.sqrt(d))
     flat = lambda m: m.reshape(-1, m.shape[-1])
+    x = p["tokens"][inputs]
+    x += p["places"]
+    x = flat(x)
+    q, k, v = ((x @ p[name]).reshape(shape) for name in ("query", "key", "value"))
+    q /= root
+    a = q @ turned(k)
+    flattened = a >= MOST if a.max() >= MOST else None
+    a = shares(a)
+    mixed = flat(a @ v)
+    h = np.ones((len(x), d + 1), x.dtype)  # the last column takes the bias
+    np.add(x, mixed @ p["out"], out=h[:, :d])
+    g = h @ np.vstack([p["to_class"], p["bias"]])
+    high = g >= MOST if g.max() >= MOST else None
+    exp_below(g)
+    weights = weights.ravel()
+    g *= (weights / (g @ np.ones(g.shape[1], g.dtype)))[:, None]
+    g[np.arange(len(g)), classes.ravel()] -= weights
+    if high is not None:
+        g[high] = 0
     dh = g @ p["to_class"].T
     dmixed = dh @ p["out"].T
-    da = dmixed @ v.swapaxes(1, 2)
-    ds = a * (da - (da * a).sum(2, keepdims=True)) * (raw < MOST)
-    dq, dk, dv = ds @ k / np.float32(np.sqrt(d)), ds.swapaxes(1, 2) @ q, a.swapaxes(1, 2) @ dmixed
-    dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-    tokens = np.zeros_like(p["tokens"])
-    np.add.at(tokens, inputs.ravel(), flat(dx))
-    return {"tokens": tokens, "places": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
-            "out": flat(mixed).T @ flat(dh), "to_class": flat(h).T @ flat(g), "bias": flat(g).sum(0)}
+    ds = dmixed.reshape(shape) @ turned(v)
+    ds -= ((dmixed * mixed) @ np.ones(d, x.dtype)).reshape(*inputs.shape, 1)
+    ds *= a
+    if flattened is not None:
+        ds[flattened] = 0
+    changes = np.concatenate([flat(ds @ k) / root, flat(ds.swapaxes(1, 2) @ q), flat(a.swapaxes(1, 2) @ dmixed.reshape(shape))], 1)
+    dx = changes @ np.concatenate([p["query"], p["key"], p["value"]], 1).T
+    dx += dh
+    query, key, value = np.split(x.T @ changes, 3, 1)
+    to_class = h.T @ g
+    return {"inputs": dx, "places": dx.reshape(shape).sum(0), "query": query, "key": key, "value": value,
+            "out": mixed.T @ dh, "to_class": to_class[:d], "bias": to_class[d]}

@@ -11,10 +11,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.attention import AttentionModel, train
-from plantwatch.llm.files import materialize
+from plantwatch.llm.attention import AttentionModel, Vocabulary, count_neighbours, random_signs, train
+from plantwatch.llm.files import materialize, returning_memory
 from plantwatch.llm.tokens import tokenizer_path
 from plantwatch.llm.words import NON_SPACE, chunks, word_hashes
 
@@ -23,7 +24,9 @@ END_ID, VOCABULARY = 50256, 50257
 # How this vocabulary's tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_WORD = np.uint64(0)  # stands for the end of a text among hashed words
-SAMPLE_TEXTS, SAMPLE_CHARS = 700, 10_000
+SHARD_TEXTS = 8192  # texts that one task learns from at a time
+ROUNDS = 3  # how often the tasks' models are averaged
+PARTS = 256  # in which long rows of numbers are added up
 FREQUENT_SHARE = 1 << 20  # a word is frequent from this part of all words on, so there are at most as many
 BUCKET_TEXTS = 4096
 
@@ -36,6 +39,7 @@ COUNT_SCHEMA = "bucket int, total long, words binary, counts binary"
 PACK_SCHEMA = ("pack long, bucket int, place binary, words binary, doc_id binary, held_out binary, n_tokens binary, n_known binary, "
                "log_sum binary, score binary")
 REPLY_SCHEMA = "pack long, place binary, n_known binary, log_sum binary"
+SUM_SCHEMA = "part int, numbers binary"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, log_sum double, score double"
 
 
@@ -62,7 +66,72 @@ def subword_encoding(path: str):
 def subwords(text: str | None, path: str) -> np.ndarray:
     """The ids of a text between two end marks."""
     own = subword_encoding(path).encode_to_numpy(text) if text else []
-    return np.concatenate([[END_ID], own, [END_ID]]).astype(np.int32)
+    return np.concatenate([[END_ID], own, [END_ID]]).astype(np.uint16)
+
+
+def with_subwords(documents: DataFrame, path: str) -> DataFrame:
+    """Documents with the ids of their whole texts as ``ids``, two bytes each."""
+    def encode(batches):
+        for batch in batches:
+            ids = [subwords(t, path).tobytes() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"])
+
+    return documents.mapInArrow(encode, documents.withColumn("ids", F.lit(b"")).schema)
+
+
+def added_up(rows: DataFrame) -> np.ndarray:
+    """The sum of long rows of numbers, each of them given in parts as ``part, numbers``."""
+    def add(some: pd.DataFrame) -> pd.DataFrame:
+        total = 0.0
+        for numbers in sorted(some.numbers):  # always in this order, so that rounding is the same in every run
+            total = total + np.frombuffer(numbers, np.float32).astype(float)
+        return pd.DataFrame({"part": some.part.iloc[:1], "numbers": [total.tobytes()]})
+
+    found = rows.groupBy("part").applyInPandas(add, SUM_SCHEMA).toPandas().sort_values("part")
+    return np.concatenate([np.frombuffer(n) for n in found.numbers] or [np.empty(0)])
+
+
+def in_parts(numbers: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"part": range(PARTS), "numbers": [p.tobytes() for p in np.array_split(numbers.astype(np.float32), PARTS)]})
+
+
+def learn_vocabulary(texts: DataFrame) -> Vocabulary:
+    """Count the subwords and their neighbours in all texts, and group them."""
+    @returning_memory
+    def count(batches):
+        signs, total = random_signs(VOCABULARY), None
+        for batch in batches:
+            for first, last in chunks(batch.ids.tolist(), 8 << 20):
+                found = count_neighbours(np.frombuffer(b"".join(batch.ids.iloc[first:last]), np.uint16), VOCABULARY, signs)
+                total = found if total is None else total + found
+        if total is not None:
+            yield in_parts(total)
+
+    total = added_up(texts.select("ids").mapInPandas(count, SUM_SCHEMA))
+    return Vocabulary.of(total.reshape(-1, VOCABULARY) if len(total) else np.zeros((1, VOCABULARY)))
+
+
+def learn_attention(texts: DataFrame, n: int) -> AttentionModel:
+    """Train the attention model on every window of the texts ``doc_id, ids``, of which there are ``n`` at most.
+
+    Texts are dealt into shards. The first one gives a model to start from. Then tasks improve copies of it, each on a shard of its
+    own, and the next round starts from their average, until every shard has had its turn.
+    """
+    known, shards = learn_vocabulary(texts), max(1, -(-n // SHARD_TEXTS))
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)).alias("shard"), "ids")
+
+    def improved(flat: np.ndarray, some: DataFrame, **how) -> np.ndarray:
+        def learn(rows: pd.DataFrame) -> pd.DataFrame:
+            own = train(flat, known, [np.frombuffer(ids, np.uint16) for ids in sorted(rows.ids)], **how)
+            return in_parts(np.append(own, 1))
+
+        total = added_up(some.groupBy("shard").applyInPandas(learn, SUM_SCHEMA))
+        return (total[:-1] / total[-1]).astype(np.float32) if len(total) else flat
+
+    flat = improved(known.untrained(), dealt.where("shard = 0"), rate=0.02, batch=128, least_steps=400)
+    for k in range(min(ROUNDS, shards - 1)):
+        flat = improved(flat, dealt.where(f"shard > 0 and shard % {ROUNDS} = {(k + 1) % ROUNDS}"), rate=0.01, batch=1024)
+    return known.model(flat)
 
 
 def counted_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +206,7 @@ def lookup(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, known[at] == words
 
 
-def score_packs(documents: DataFrame, counts: WordCounts, model: AttentionModel, path: str) -> DataFrame:
+def score_packs(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> DataFrame:
     """Score texts by the attention model and by frequent words; one row per pack of texts, and one per bucket of other words."""
     known, log_counts, buckets = counts.words, counts.log_counts, counts.buckets
 
@@ -151,7 +220,8 @@ def score_packs(documents: DataFrame, counts: WordCounts, model: AttentionModel,
                 texts, n = own.text.tolist(), last - first
                 words, place = counted_words(texts)
                 at, found = lookup(words, known)
-                scores = [model.score([subwords(t, path) for t in texts[a:b]]) for a, b in chunks([t or "" for t in texts])]
+                ids = [np.frombuffer(i, np.uint16) for i in own.ids]
+                scores = [model.score(ids[a:b]) for a, b in chunks(ids)]
                 whole = {"pack": pack, "bucket": -1, "doc_id": own.doc_id.astype("Int64").fillna(NO_ID), "held_out": own.held_out,
                          "n_tokens": np.bincount(place, minlength=n), "n_known": np.bincount(place[found], minlength=n),
                          "log_sum": np.bincount(place[found], log_counts[at[found]], n), "score": np.concatenate(scores)}
@@ -160,7 +230,7 @@ def score_packs(documents: DataFrame, counts: WordCounts, model: AttentionModel,
                 yield table([whole, *asked], PACK_SCHEMA)
                 pack += 1
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "held_out", "text").mapInPandas(score, PACK_SCHEMA)
+    return documents.selectExpr("cast(doc_id as long) doc_id", "held_out", "text", "ids").mapInPandas(score, PACK_SCHEMA)
 
 
 def answer(asked: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
@@ -191,18 +261,17 @@ def score_texts(documents: DataFrame, tokenizer: str | None = None) -> DataFrame
     """Score all texts of ``doc_id, text, held_out``, learning from those that are not held out.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known, train_tokens, base_score (log10 probability by word counts
-    with one added to each) and score (log10 probability by the attention model). The word counts cover all learning texts;
-    the attention model is trained on the starts of about ``SAMPLE_TEXTS`` of them. A missing text is an empty one.
+    with one added to each) and score (log10 probability by the attention model). Both models learn from all learning texts, from
+    their first word to their last. A missing text is an empty one.
     """
     path = tokenizer or tokenizer_path(RANKS)
     documents = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    documents = materialize(with_subwords(documents, path), "subwords")
     learning = documents.where("not held_out")
     n = documents.count()
-    picked = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < (1 << 30) * SAMPLE_TEXTS / max(n, 1)
-    sample = [r.t for r in learning.where(picked).select(F.substring("text", 1, SAMPLE_CHARS).alias("t")).limit(2 * SAMPLE_TEXTS).collect()]
-    model = train([subwords(t, path) for t in sorted(t for t in sample if t)], VOCABULARY)
+    model = learn_attention(learning, n)
     counts = WordCounts.learn(learning, max(8, 1 << (n // BUCKET_TEXTS).bit_length()))
-    packs = materialize(score_packs(documents, counts, model, path), "scored-packs")
+    packs = materialize(score_packs(documents, counts, model), "scored-packs")
     answers = packs.where("bucket >= 0").select("pack", "bucket", "place", "words").groupBy("bucket").cogroup(
         counts.table.groupBy("bucket")).applyInPandas(answer, REPLY_SCHEMA)
     whole = packs.where("bucket < 0").groupBy("pack").cogroup(answers.groupBy("pack")).applyInPandas(gather, SCORE_SCHEMA)

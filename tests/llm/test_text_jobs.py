@@ -191,3 +191,11 @@ def test_word_counts_and_attention_scores(texts):
     shuffled = language_model.score_texts(texts([(i, "".join(rng.sample(t, len(t))) if i and i % 3 == 0 and t else t) for i, t in docs]).withColumn("held_out", F.col("doc_id") % 3 == 0))
     plain = {r.doc_id: r.score for r in rows}
     assert all(r.score < plain[r.doc_id] < 0 for r in shuffled.collect() if 0 < r.doc_id < 900 and r.doc_id % 3 == 0)
+
+
+def test_attention_learns_from_whole_texts_in_all_shards(texts, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TEXTS", 4)
+    docs = [(i, "the house " * 1200 + "night " * 500) for i in range(1, 12)] + [(20, "night " * 50), (21, "cloud " * 50), (22, None)]
+    rows = language_model.score_texts(texts(docs).withColumn("held_out", F.col("doc_id") >= 20)).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert len(score) == len(docs) and score[20] > score[21] + 50
