@@ -26,8 +26,9 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SAMPLES, TAKEN = 16, 3
 SMALL_GROUP = 64
 OVERLAP = SIMILARITY / (1 + SIMILARITY)  # least shared part of the shingles of two near duplicates, counted in both
-COUNTER_BITS = 18
+COUNTER_BITS, COUNTER_PARTS = 18, 32
 MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+COUNT_SCHEMA = "part int, counts binary"
 SKETCH_SCHEMA = "doc_id long, fingerprint binary, n int, samples array<long>"
 
 
@@ -152,12 +153,17 @@ def rarest_shingles(texts: DataFrame) -> DataFrame:
             for _, own in some:
                 different, n = np.unique(own >> shift, return_counts=True)
                 total[different.astype(np.int64)] += n
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": used, "n": total[used]})
+        yield pd.DataFrame({"part": range(COUNTER_PARTS), "counts": [part.tobytes() for part in np.split(total, COUNTER_PARTS)]})
 
-    found = texts.mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros((1 << COUNTER_BITS) // COUNTER_PARTS, np.int64)
+        for counts in rows.counts:
+            total += np.frombuffer(counts, np.int64)
+        return pd.DataFrame({"part": rows.part.iloc[:1], "counts": [total.tobytes()]})
+
+    # A task hands over its counters in a few packed rows, not in a row for each: there may be many tasks.
+    found = texts.mapInPandas(count, COUNT_SCHEMA).groupBy("part").applyInPandas(add, COUNT_SCHEMA).orderBy("part").collect()
+    counts = np.frombuffer(b"".join(row.counts for row in found), np.int64)
 
     @returning_memory
     def choose(batches):

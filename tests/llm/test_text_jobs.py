@@ -177,6 +177,18 @@ def test_duplicates_among_many_texts_around_one_passage(texts):
     assert {(r.doc_id, r.class_id) for r in duplicates.classes(texts(docs)).collect()} == {(i, i - i % 2) for i, _ in docs}
 
 
+def test_rarest_shingles_come_from_few_rows_of_counters(spark, texts, monkeypatch):
+    rows, frame = [], type(spark.range(1))
+    run = frame.mapInPandas
+    monkeypatch.setattr(frame, "mapInPandas", lambda df, f, schema, *more: rows.append(run(df, f, schema, *more)) or rows[-1])
+    common = " ".join(f"c{i}" for i in range(40))
+    docs = texts([(i, f"{common} " + " ".join(f"w{i}x{k}" for k in range(30))) for i in range(60)]).repartition(6)
+    found = duplicates.rarest_shingles(docs).collect()
+    assert rows[0].count() <= 6 * duplicates.COUNTER_PARTS
+    shared = set(duplicates.labelled_shingles(duplicates.word_hashes([common])[0]).view(np.int64).tolist())
+    assert len(found) == 60 and all(len(r.shingles) == 14 and not shared & set(r.shingles) for r in found)
+
+
 def test_word_counts_and_attention_scores(texts):
     rng = random.Random(6)
     docs = [(i, prose(rng, 40, GERMAN if i % 2 else ENGLISH) + f" Rare{i % 50}") for i in range(120)] + [(900, None), (901, ""), (902, " \n ")]
