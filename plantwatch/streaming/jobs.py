@@ -184,15 +184,13 @@ def merge_load(spark: SparkSession, load: DataFrame, readings_root: str, rejects
 
 def archive_handler(tuples_root: str, key_values_root: str, codec: str | None = None,
                     key_values_folder=AR.utc_folder):
-    """Write each batch in both text layouts from one read of it."""
+    """Write each batch in both text layouts from one read of it.
+
+    Every message of a batch is written, so repeated deliveries must have been dropped from the stream (first_deliveries).
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
-        messages = R.distinct_messages(batch.select("key", "value", *IDENTITY, "timestamp"))
-        messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            AR.write_archive(AR.archive_lines(messages, "tuple"), tuples_root, epoch, codec)
-            AR.write_archive(AR.archive_lines(messages, "key_value", key_values_folder), key_values_root, epoch, codec)
-        finally:
-            messages.unpersist()
+        AR.write_archive(AR.archive_lines(batch, "tuple"), tuples_root, epoch, codec)
+        AR.write_archive(AR.archive_lines(batch, "key_value", key_values_folder), key_values_root, epoch, codec)
     return skip_empty(handle)
 
 

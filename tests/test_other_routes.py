@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.packed import MAX_UNPACKED, unpack_xz
 from plantwatch.plans import alerts as PA, lines as PL, packed as PP, readings as PR, streams as PS
+from plantwatch.streaming import jobs as J
 
 
 def test_only_whole_containers_of_bounded_size_unpack():
@@ -50,3 +51,10 @@ def test_all_routes_give_the_same_alerts(spark, tmp_path):
     assert reasons == {3: "corrupt_payload", 41: "null_payload"}
     bad = {r.offset for r in PR.extract_metrics(spark, folder).where("reason is not null").collect()}
     assert {r.offset for r in PL.line_rejects(spark, folder).collect()} == bad
+
+
+def test_archive_job_does_not_look_for_copies_again(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(J.AR, "write_archive", lambda lines, *_: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()))
+    J.archive_handler("tuples", "key_values")(H.messages(spark, [(H.payload(), 1), (None, 2)]), 0)
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
