alert_episodes: write moments by ranges of time and read them back once

Symptom: Updating the episode table took most of its time on small files, and read each stored moment three times and each run twice.
Evidence: Adaptive execution is off inside a stateful stream, so the rebalance hint before the write did nothing and every task wrote a file for every hour. On 0.05 GB the query read 3,661,175 rows for 211,285 episodes.
Fix: Readings are shuffled once, by ranges of sending time, which serves both groupings and leaves few files for each hour. Moments of a first batch are read once, as there is nothing to merge them with; later batches find the touched points and hours in one scan. Reading episodes scans and shuffles the runs once instead of twice.
Effect: at 1 GB of input CPU 2726 -> 1416 s, shuffle 3.18 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.25 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 9147 -> 6022 s, shuffle 19.65 -> 18.59 GB, spill 0.00 -> 0.00 GB, read 19.29 -> 14.45 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 613 -> 587 MB; with hot keys, at 1 GB of input CPU 2804 -> 1488 s, shuffle 3.18 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -7,6 +7,7 @@ out anew the runs of the points and hours that it touches, and reading takes the
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantwatch.operators import episodes as E, stats as S
@@ -33,14 +34,20 @@ def update_dashboards(readings: DataFrame, flagged: DataFrame, folder: str, epoc
 
 def update_runs(flagged: DataFrame, folder: str, epoch: int) -> None:
     """Store a batch's moments, and the runs of each point and hour that has new ones."""
-    spark, moments = flagged.sparkSession, E.point_moments(flagged)
-    by_hour = moments.withColumn("on_hour", F.unix_seconds("hour")).hint("rebalance", "on_hour")  # few files for each hour
-    write_epoch(by_hour, f"{folder}/moments", epoch, partition_by=["on_hour"])
-    new = spark.read.schema(moments.schema).parquet(f"{folder}/moments/epoch={int(epoch)}").select("point_id", "hour").distinct()
-    hours = [r[0] for r in new.select(F.unix_seconds("hour")).distinct().collect()]  # folders to read, as many as the batch spans
-    known = read_folder(spark, f"{folder}/moments", schema=moments.schema.add("epoch", "long").add("on_hour", "long"))
-    touched = known.where(F.col("on_hour").isin(hours) & (F.col("epoch") <= int(epoch))).join(new, ["point_id", "hour"], "left_semi")
-    write_epoch(E.hourly_runs(E.merged_moments(touched)), f"{folder}/runs", epoch)
+    # Parts that are ranges of time serve both groupings of point_moments, and leave few files for each hour.
+    spark, moments = flagged.sparkSession, E.point_moments(flagged.repartitionByRange("timestamp", "point_id"))
+    write_epoch(moments.withColumn("on_hour", F.unix_seconds("hour")), f"{folder}/moments", epoch, partition_by=["on_hour"])
+    known = read_folder(spark, f"{folder}/moments", schema=moments.schema.add("epoch", "long").add("on_hour", "long")).where(F.col("epoch") <= int(epoch))
+    if known.where(F.col("epoch") < int(epoch)).isEmpty():  # nothing to merge with
+        write_epoch(E.hourly_runs(known), f"{folder}/runs", epoch)
+        return
+    new = known.where(F.col("epoch") == int(epoch)).select("point_id", "hour").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        hours = [r[0] for r in new.select(F.unix_seconds("hour")).distinct().collect()]  # folders to read, as many as the batch spans
+        touched = known.where(F.col("on_hour").isin(hours)).join(new, ["point_id", "hour"], "left_semi")
+        write_epoch(E.hourly_runs(E.merged_moments(touched)), f"{folder}/runs", epoch)
+    finally:
+        new.unpersist()
 
 
 def read_merged(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,5 +58,7 @@ def read_merged(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The alert episodes of all batches so far."""
-    state = read_folder(spark, f"{folder}/runs").groupBy("point_id", "hour").agg(F.max_by(F.struct("quiet", "runs"), "epoch").alias("s"))
+    # joined_runs uses this state twice and drops null keys. With them dropped here, Spark reads and shuffles the runs once for both uses.
+    runs = read_folder(spark, f"{folder}/runs").where("point_id IS NOT NULL AND hour IS NOT NULL")
+    state = runs.groupBy("point_id", "hour").agg(F.max_by(F.struct("quiet", "runs"), "epoch").alias("s"))
     return E.joined_runs(state.select("point_id", "hour", "s.*"))

@@ -9,6 +9,7 @@ from plantwatch.operators import episodes as E, readings as R, rules as RU, stat
 from plantwatch.streaming import dashboards as D, jobs as J
 from plantwatch.streaming.runner import run_bounded
 from plantwatch.streaming.restart import run_with_restart
+from plantwatch.streaming.seen_offsets import first_deliveries
 from plantwatch.sources.messages import read_messages
 
 
@@ -49,3 +50,21 @@ def test_a_late_reading_splits_joins_and_extends(spark, tmp_path):
         found = D.read_episodes(spark, folder).withColumn("m", F.unix_seconds("started")).orderBy("started").collect()
         seen.append([(round((r.m - H.T0.timestamp()) / 60), r.readings, r.peak) for r in found])
     assert seen == [[(50, 1, 9.0)], [(50, 2, 9.0)], [(50, 1, 9.0), (130, 1, 7.0)], [(50, 2, 9.0), (130, 1, 7.0)], [(50, 2, 9.0), (130, 2, 7.0)]]
+
+
+def test_a_long_capture_leaves_few_files_and_its_runs_are_read_once(spark, tmp_path):
+    rules = H.rules(spark, [{"idAlert": 1, "idPom": "a", "TempAlertMax": 5.0}, {"idAlert": 2, "idPom": "a", "TempAlertMax": 7.0}, {"idAlert": 3, "idPom": None}])
+    rows = [(H.payload("a", temp=str(i % 11)), i, i * 1200) for i in range(120)]  # three in each of 40 hours
+    odd = [(None, 200), ("{", 201), (H.payload(None, temp="9"), 202), rows[3], rows[4]]  # made up: no text, broken text, no point, two copies
+    source, folder = str(tmp_path / "in"), str(tmp_path / "tables")
+    for part in ([(H.payload("without a rule"), 300)], rows + odd):
+        H.messages(spark, part).coalesce(1).write.mode("append").parquet(source)
+    stream = first_deliveries(read_messages(spark, "plant-north.vibration", path=source, max_files_per_trigger=1))
+    run_bounded(stream, J.dashboard_handler(lambda epoch: rules, folder, ["episodes"]), str(tmp_path / "checkpoint"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list((tmp_path / "tables" / "moments").rglob("part-*"))) <= 40 + parts
+    episodes = D.read_episodes(spark, folder)
+    readings = R.with_metrics(R.parse_readings(spark.read.parquet(source))).where(F.col("reason").isNull())
+    assert rows_of(episodes) == rows_of(E.alert_episodes(TH.flag_pairs(TH.match_rules(readings, RU.normalize_rules(rules)))))
+    episodes.collect()
+    assert "ReusedExchange" in episodes._jdf.queryExecution().executedPlan().toString()
